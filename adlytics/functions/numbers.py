@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.text import is_missing, strip_space
 
-# A plain decimal number with optional sign and exponent, or a signed infinity.
-# Spark's cast alone is too lenient (it takes ``1d`` and ``0x1p3``), so it is
-# gated by this pattern.
-NUMBER_PATTERN = r"^[+-]?(((\d+\.?\d*)|(\.\d+))([eE][+-]?\d+)?|(?i:inf|infinity))$"
-
-# A decimal number without exponent, as used for order numbers.
-DECIMAL_PATTERN = r"^([+-]?)(\d*)(?:\.(\d*))?$"
-
+# Characters a plain decimal number may contain besides digits (lower case):
+# sign, point and exponent marker. Anything else must spell an infinity.
+_NUMBER_CHARS = "0123456789+-.e"
+_INFINITIES = ("", "inf", "infinity")
 
 def parse_number(raw: Column) -> Column:
     """Double value of a numeric cell, or null when it is missing or junk.
 
-    Leading and trailing white space is ignored. Infinities parse; they are
-    repaired later, after ratios are computed.
+    Leading and trailing white space is ignored; sign, decimal point,
+    exponent and infinities are accepted. Spark's cast alone is too lenient
+    (it takes ``1d``, ``0x1p3`` and ``NaN``), so only cells made of digits,
+    sign, point and exponent marker, or spelling an infinity, are cast; the
+    cast then rejects malformed ones such as ``1.2.3``. Infinities are
+    repaired later, after ratios are computed. No regular expression runs,
+    since this is evaluated on every raw row before the dedup shuffle.
     """
     s = strip_space(raw)
-    ok = ~is_missing(raw) & s.rlike(NUMBER_PATTERN)
-    return F.when(ok, s.try_cast("double"))
+    plain = F.translate(F.lower(s), _NUMBER_CHARS, "").isin(*_INFINITIES)
+    return F.when(~is_missing(raw) & plain & (s != ""), s.try_cast("double"))
 
 
 def is_unparseable(raw: Column) -> Column:
@@ -47,19 +48,30 @@ def repaired_amount(raw: Column) -> Column:
 
 
 def _decimal_parts(raw: Column):
+    """Sign, integer digits (leading zeros removed) and fraction digits
+    (trailing zeros removed) of a decimal number without exponent, and
+    whether the cell is one. String functions only, no regular expression."""
     s = strip_space(raw)
-    ok = ~is_missing(raw) & s.rlike(DECIMAL_PATTERN) & s.rlike(r"\d")
-    sign = F.regexp_extract(s, DECIMAL_PATTERN, 1)
-    whole = F.regexp_replace(F.regexp_extract(s, DECIMAL_PATTERN, 2), "^0+", "")
-    frac = F.regexp_replace(F.regexp_extract(s, DECIMAL_PATTERN, 3), "0+$", "")
-    return s, ok, sign, whole, frac
+    signed = s.startswith("+") | s.startswith("-")
+    sign = F.when(signed, F.substring(s, 1, 1)).otherwise(F.lit(""))
+    body = F.when(signed, F.substring(s, 2, 1 << 30)).otherwise(s)
+    has_point = F.instr(body, ".") > 0
+    whole = F.substring_index(body, ".", 1)
+    frac = F.when(has_point, F.substring_index(body, ".", -1)).otherwise(F.lit(""))
+    digits_only = F.translate(body, "0123456789", "")
+    ok = (
+        ~is_missing(raw)
+        & digits_only.isin("", ".")
+        & (F.length(body) > F.length(digits_only))
+    )
+    return ok, sign, F.ltrim(whole, F.lit("0")), F.rtrim(frac, F.lit("0"))
 
 
 def integer_text(raw: Column) -> Column:
     """Integer part of a decimal number as plain digits, exact at any length
     (``5000012345.0`` -> ``5000012345``); null when the cell is not a decimal
     number."""
-    _, ok, sign, whole, _ = _decimal_parts(raw)
+    ok, sign, whole, _ = _decimal_parts(raw)
     digits = F.when(whole == "", F.lit("0")).otherwise(whole)
     signed = F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
     return F.when(ok, signed)
@@ -68,7 +80,7 @@ def integer_text(raw: Column) -> Column:
 def decimal_identity(raw: Column) -> Column:
     """Canonical text of a decimal number's exact value (``007.50`` -> ``7.5``),
     used to compare order numbers by value; null when not a decimal number."""
-    _, ok, sign, whole, frac = _decimal_parts(raw)
+    ok, sign, whole, frac = _decimal_parts(raw)
     digits = F.when(whole == "", F.lit("0")).otherwise(whole)
     body = F.when(frac == "", digits).otherwise(F.concat(digits, F.lit("."), frac))
     is_zero = (digits == "0") & (frac == "")

@@ -29,13 +29,17 @@ UNKNOWN_SPELLINGS = ("Nan", "None", "Null", "", "Na", "N/A")
 
 UNKNOWN = "Unknown"
 
-# Unicode white space plus the ASCII information separators that Python's
-# str.strip() also removes.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters stripped from both ends of a cell: Unicode white space plus the
+# ASCII information separators, the set Python's str.strip() removes.
+EDGE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# Split points where a letter follows a non-letter: each piece then starts
-# with the letter to capitalise.
+# Marks the start of a word: a letter that follows a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
+_MARK = "\u0000"
 
 
 def missing_to_null(c: Column) -> Column:
@@ -49,19 +53,21 @@ def is_missing(c: Column) -> Column:
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, no-break spaces)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space (tabs, no-break spaces, ...)."""
+    return F.btrim(c, F.lit(EDGE_SPACE))
 
 
 def title_case(c: Column) -> Column:
     """Upper-case every letter that starts the text or follows a non-letter,
     lower-case every other letter: ``tof_broad-IN 2x`` -> ``Tof_Broad-In 2X``.
 
-    Spark's ``initcap`` only treats spaces as word breaks, so the text is split
-    before each letter that follows a non-letter and every piece is
+    Spark's ``initcap`` only treats spaces as word breaks. Here each word
+    start is marked with a NUL character (one cached regular expression),
+    the text is split on that single character, and every piece is
     capitalised.
     """
-    pieces = F.split(c, _WORD_START)
+    marked = F.regexp_replace(c, _WORD_START, _MARK)
+    pieces = F.split(marked, _MARK)
     return F.array_join(
         F.transform(
             pieces,
@@ -71,8 +77,32 @@ def title_case(c: Column) -> Column:
     )
 
 
+def titled(raw: Column) -> Column:
+    """Stripped and title-cased text (first half of :func:`clean_label`)."""
+    return title_case(strip_space(raw))
+
+
+def label_from_titled(raw: Column, titled_text: Column) -> Column:
+    """Second half of :func:`clean_label`: ``Unknown`` for missing cells and
+    for the spellings of "nothing"."""
+    return F.when(is_missing(raw) | titled_text.isin(*UNKNOWN_SPELLINGS), F.lit(UNKNOWN)).otherwise(titled_text)
+
+
 def clean_label(raw: Column) -> Column:
     """Cleaned categorical label: strip, title case, and ``Unknown`` for
-    missing cells and for the spellings of "nothing" in ``UNKNOWN_SPELLINGS``."""
-    titled = title_case(strip_space(raw))
-    return F.when(is_missing(raw) | titled.isin(*UNKNOWN_SPELLINGS), F.lit(UNKNOWN)).otherwise(titled)
+    missing cells and for the spellings of "nothing" in ``UNKNOWN_SPELLINGS``.
+
+    Inside a single projection the title-cased text would be computed twice;
+    :func:`clean_labels` evaluates it once per column."""
+    return label_from_titled(raw, titled(raw))
+
+
+def clean_labels(df, mapping, keep):
+    """Select ``keep`` plus one cleaned label per (raw column, name) pair of
+    ``mapping``. The title-cased text is materialised in a first projection,
+    which the optimizer keeps separate because it is used twice."""
+    staged = df.select(*keep, *[F.col(raw) for raw, _ in mapping], *[titled(F.col(raw)).alias(f"{name}__titled") for raw, name in mapping])
+    return staged.select(
+        *keep,
+        *[label_from_titled(F.col(raw), F.col(f"{name}__titled")).alias(name) for raw, name in mapping],
+    )

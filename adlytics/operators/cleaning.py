@@ -34,7 +34,8 @@ from adlytics.functions.numbers import (
     parse_number,
 )
 from adlytics.functions.ratios import positive_ratio_or_zero
-from adlytics.functions.text import UNKNOWN, clean_label, is_missing, missing_to_null, strip_space
+from adlytics.sources.exports import AD_EXPORT_COLUMNS, SHOP_EXPORT_COLUMNS
+from adlytics.functions.text import UNKNOWN, clean_labels, is_missing, missing_to_null, strip_space
 
 # Ad export metric columns and their cleaned names, in output order.
 AD_METRICS = (
@@ -163,6 +164,22 @@ def ad_dedup_projection(raw: DataFrame, include_reach: bool = True) -> DataFrame
     return raw.select(*cols)
 
 
+def spread_scan(raw: DataFrame, columns) -> DataFrame:
+    """Spread an export that arrives in fewer scan partitions than the
+    session has cores (a few large files, or one with few row groups), so
+    that parsing before the dedup shuffle is not left to one or two tasks.
+
+    Rows are hash-partitioned on the raw export ``columns``: deterministic
+    under task retries (round-robin would need a sort first), and identical
+    raw rows meet in one partition, where the partial dedup removes them.
+    Exports landed as many files keep their scan partitioning.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores, *columns)
+    return raw
+
+
 def drop_exact_duplicates(keys: DataFrame) -> DataFrame:
     """One row per distinct comparison row."""
     return keys.distinct()
@@ -176,14 +193,17 @@ def with_report_date(df: DataFrame, raw_date: str = "report_date") -> DataFrame:
 def ad_metric_repairs(df: DataFrame) -> DataFrame:
     """Cleaned labels, repaired metrics (infinities still present) and the
     corrected-input flag of dated ad comparison rows."""
-    out = [clean_label(F.col(raw)).alias(name) for raw, name in AD_LABELS]
+    out = []
     dirty = F.lit(False)
     for raw, name in AD_METRICS:
         v = F.col(_value(raw))
         out.append(F.abs(F.coalesce(v, F.lit(0.0))).alias(name))
         dirty = dirty | v.isNull() | (v < 0)
     out.append(dirty.cast("int").alias("metric_recalc_flag"))
-    return df.select(F.col("date"), *out)
+    metrics = df.select(F.col("date"), *[F.col(raw) for raw, _ in AD_LABELS], *out)
+    keep = ["date"] + [name for _, name in AD_METRICS] + ["metric_recalc_flag"]
+    labelled = clean_labels(metrics, AD_LABELS, keep)
+    return labelled.select("date", *[name for _, name in AD_LABELS], *keep[1:])
 
 
 def add_row_metrics(df: DataFrame) -> DataFrame:
@@ -223,18 +243,35 @@ def zscore_flags(df: DataFrame, columns: dict[str, str], threshold: float = OUTL
     return df.withColumns(flags)
 
 
-def clean_ad_stages(raw: DataFrame) -> CleaningStages:
-    """All cleaning stages of an ad export."""
-    dedup = drop_exact_duplicates(ad_dedup_projection(raw))
-    dated = with_report_date(dedup)
+def _dedup_stage(keys: DataFrame, materialize: bool) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated rows and their dated subset. With ``materialize`` the
+    deduplicated rows (with the parsed date) are written once as a reliable
+    checkpoint in the shared work folder, so jobs that read the stages
+    several times do not repeat the scan and the dedup shuffle."""
+    dedup = drop_exact_duplicates(keys).withColumn("date", parse_day_first(F.col("report_date")))
+    if materialize:
+        from adlytics.sources.storage import checkpointed
+
+        dedup = checkpointed(dedup)
+    return dedup, dedup.filter(F.col("date").isNotNull())
+
+
+def ads_from_dated(dated: DataFrame) -> DataFrame:
+    """Cleaned ad table from dated comparison rows: labels, repaired metrics,
+    row ratios, and outlier flags over all of ``dated``."""
     repaired = add_row_metrics(ad_metric_repairs(dated))
     flagged = zscore_flags(repaired, {"spend_inr": "is_unusual_spend", "cpc_inr": "is_unusual_cpc"})
-    return CleaningStages(raw, dedup, dated, flagged.select(*CLEAN_AD_COLUMNS))
+    return flagged.select(*CLEAN_AD_COLUMNS)
 
 
-def clean_ads_unflagged(raw: DataFrame) -> DataFrame:
+def clean_ad_stages(raw: DataFrame, materialize: bool = False) -> CleaningStages:
+    """All cleaning stages of an ad export."""
+    dedup, dated = _dedup_stage(ad_dedup_projection(spread_scan(raw, AD_EXPORT_COLUMNS)), materialize)
+    return CleaningStages(raw, dedup, dated, ads_from_dated(dated))
+
+
+def ads_unflagged_from_dated(dated: DataFrame) -> DataFrame:
     """Cleaned ad rows without the outlier flags (which need every row)."""
-    dated = with_report_date(drop_exact_duplicates(ad_dedup_projection(raw)))
     return add_row_metrics(ad_metric_repairs(dated))
 
 
@@ -285,23 +322,26 @@ def shop_dedup_projection(raw: DataFrame) -> DataFrame:
 
 def shop_repairs(df: DataFrame) -> DataFrame:
     """Cleaned sales rows from dated shop comparison rows."""
-    labels = {name: clean_label(F.col(raw)) for raw, name in SHOP_LABELS}
-    metrics = {name: F.abs(finite_or_zero(F.col(_value(raw)))) for raw, name in SHOP_METRICS}
-    return df.select(
-        labels["brand"].alias("brand"),
+    metrics = [F.abs(finite_or_zero(F.col(_value(raw)))).alias(name) for raw, name in SHOP_METRICS]
+    base = df.select(
         F.col("date"),
         clean_order_id(F.col("order_id")).alias("order_id"),
-        labels["sales_channel"].alias("sales_channel"),
-        labels["region"].alias("region"),
-        *[metrics[n].alias(n) for _, n in SHOP_METRICS],
+        *[F.col(raw) for raw, _ in SHOP_LABELS],
+        *metrics,
     )
+    keep = ["date", "order_id"] + [name for _, name in SHOP_METRICS]
+    return clean_labels(base, SHOP_LABELS, keep)
 
 
-def clean_shop_stages(raw: DataFrame) -> CleaningStages:
+def clean_shop_stages(raw: DataFrame, materialize: bool = False) -> CleaningStages:
     """All cleaning stages of a shop export."""
-    dedup = drop_exact_duplicates(shop_dedup_projection(raw))
-    dated = with_report_date(dedup)
-    return CleaningStages(raw, dedup, dated, shop_repairs(dated).select(*CLEAN_SHOP_COLUMNS))
+    dedup, dated = _dedup_stage(shop_dedup_projection(spread_scan(raw, SHOP_EXPORT_COLUMNS)), materialize)
+    return CleaningStages(raw, dedup, dated, sales_from_dated(dated))
+
+
+def sales_from_dated(dated: DataFrame) -> DataFrame:
+    """Cleaned sales table from dated comparison rows."""
+    return shop_repairs(dated).select(*CLEAN_SHOP_COLUMNS)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

@@ -21,16 +21,23 @@ class Pipeline:
     warehouse: Warehouse
 
 
-def pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    """Lazy cleaning and warehouse of the exports in ``source_dir``."""
-    ads = clean_ad_stages(ad_export(spark, source_dir))
-    sales = clean_shop_stages(shop_export(spark, source_dir))
+def pipeline(spark: SparkSession, source_dir: str, materialize: bool = False) -> Pipeline:
+    """Cleaning and warehouse of the exports in ``source_dir``.
+
+    Lazy by default, for jobs that read the cleaned rows once. Jobs that
+    read them several times (audits, checks, multi-part summaries) pass
+    ``materialize=True``: the deduplicated rows of each export are then
+    checkpointed once in the shared work folder and every later pass starts
+    there.
+    """
+    ads = clean_ad_stages(ad_export(spark, source_dir), materialize)
+    sales = clean_shop_stages(shop_export(spark, source_dir), materialize)
     return Pipeline(ads, sales, build_warehouse(ads.clean, sales.clean))
 
 
-def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Lazy warehouse of the exports in ``source_dir``."""
-    return pipeline(spark, source_dir).warehouse
+def warehouse(spark: SparkSession, source_dir: str, materialize: bool = False) -> Warehouse:
+    """Warehouse of the exports in ``source_dir`` (see :func:`pipeline`)."""
+    return pipeline(spark, source_dir, materialize).warehouse
 
 
 def request_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ def measures_by_slicer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row executive summary with the month-earlier spend change."""
-    return measures.executive_kpis(warehouse(spark, source_dir))
+    return measures.executive_kpis(warehouse(spark, source_dir, materialize=True))
 
 
 def monthly_spend_change(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str | None = None
     Fails early when an input table is missing."""
     require_tables(spark, source_dir, ["ad_export", "shop_export"])
     root = root or default_output_root(spark, "warehouse")
-    built = warehouse(spark, source_dir)
+    built = warehouse(spark, source_dir, materialize=True)
     version = write_warehouse(built, root)
     stored = read_warehouse(spark, root, version)
     base = f"{root}/versions/{version}/checks"
@@ -61,18 +61,18 @@ def warehouse_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key, foreign-key and not-null violations of the star schema."""
-    return checks.constraint_check(warehouse(spark, source_dir))
+    return checks.constraint_check(warehouse(spark, source_dir, materialize=True))
 
 
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows from raw export through cleaning to the facts, per dataset."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir, materialize=True)
     return checks.reconcile_row_counts(_quality(p.ads, p.sales), p.warehouse)
 
 
 def reconcile_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and store revenue totals of the facts against every view."""
-    return checks.reconcile_spend_totals(warehouse(spark, source_dir))
+    return checks.reconcile_spend_totals(warehouse(spark, source_dir, materialize=True))
 
 
 def sales_by_brand_day(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,0 +1,113 @@
+"""Streaming spend alerts: flag unusual spend and cost per click on ad rows
+as export files land.
+
+Each micro-batch of new distinct, dated ad rows updates running moments
+(count, mean and sum of squared deviations) of spend and cost per click,
+merged with the parallel-variance formula, so the statistics cover every
+row seen so far without re-reading old rows. The batch's rows whose
+population z-score under the updated statistics exceeds the threshold in
+absolute value are appended to the alert table under the batch id. The
+moments are a one-row table per batch; a replayed batch rewrites its own
+folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from adlytics.functions.dates import parse_day_first
+from adlytics.operators.cleaning import OUTLIER_Z, ad_dedup_projection, ads_unflagged_from_dated
+from adlytics.streaming.brand_day import read_landed
+from adlytics.sources.exports import AD_EXPORT_SCHEMA
+
+_STATS = ("n", "spend_mean", "spend_m2", "cpc_mean", "cpc_m2")
+
+
+def _batch_moments(rows: DataFrame) -> DataFrame:
+    return rows.agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.avg("spend_inr").alias("spend_mean"),
+        (F.var_pop("spend_inr") * F.count(F.lit(1))).alias("spend_m2"),
+        F.avg("cpc_inr").alias("cpc_mean"),
+        (F.var_pop("cpc_inr") * F.count(F.lit(1))).alias("cpc_m2"),
+    )
+
+
+def merge_moments(a: dict, b: dict) -> dict:
+    """Combine two sets of moments (count, mean, M2 per measure)."""
+    n = a["n"] + b["n"]
+    if n == 0:
+        return dict(a)
+    out = {"n": n}
+    for m in ("spend", "cpc"):
+        da = b[f"{m}_mean"] - a[f"{m}_mean"]
+        out[f"{m}_mean"] = a[f"{m}_mean"] + da * b["n"] / n
+        out[f"{m}_m2"] = a[f"{m}_m2"] + b[f"{m}_m2"] + da * da * a["n"] * b["n"] / n
+    return out
+
+
+def _flag(rows: DataFrame, stats: dict, threshold: float) -> DataFrame:
+    n = stats["n"]
+    out = rows
+    for m, col, flag in (("spend", "spend_inr", "is_unusual_spend"), ("cpc", "cpc_inr", "is_unusual_cpc")):
+        sd = (stats[f"{m}_m2"] / n) ** 0.5 if n else 0.0
+        z = F.lit(0.0) if sd == 0 else (F.col(col) - F.lit(stats[f"{m}_mean"])) / F.lit(sd)
+        out = out.withColumn(flag, (F.abs(z) > threshold).cast("int"))
+    return out
+
+
+def _alert_writer(spark: SparkSession, out_dir: str, threshold: float):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = ads_unflagged_from_dated(batch)
+        previous = {k: 0.0 for k in _STATS}
+        try:
+            earlier = spark.read.parquet(f"{out_dir}/moments").filter(F.col("batch_id") < batch_id)
+            last = earlier.orderBy(F.desc("batch_id")).limit(1).collect()
+            if last:
+                previous = {k: last[0][k] for k in _STATS}
+        except Exception:
+            pass
+        # one row of aggregates per micro-batch
+        got = _batch_moments(rows).collect()[0].asDict()
+        batch_stats = {k: (got[k] or 0.0) for k in _STATS}
+        stats = merge_moments(previous, batch_stats)
+        spark.createDataFrame([tuple(float(stats[k]) for k in _STATS)], ", ".join(f"{k} double" for k in _STATS)).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/moments/batch_id={batch_id}")
+        flagged = _flag(rows, stats, threshold).filter((F.col("is_unusual_spend") == 1) | (F.col("is_unusual_cpc") == 1))
+        flagged.withColumn(
+            "alert_type", F.when(F.col("is_unusual_spend") == 1, F.lit("spend")).otherwise(F.lit("cpc"))
+        ).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
+
+    return write
+
+
+def start_spend_alerts(
+    spark: SparkSession, landing_dir: str, work: str, threshold: float = OUTLIER_Z, max_files_per_trigger: int = 8,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the alert stream over landed ad files."""
+    stream = read_landed(spark, landing_dir, AD_EXPORT_SCHEMA, max_files_per_trigger)
+    keys = ad_dedup_projection(stream)
+    keys = keys.dropDuplicates(keys.columns)
+    dated = keys.withColumn("date", parse_day_first(F.col("report_date"))).filter(F.col("date").isNotNull())
+    writer = (
+        dated.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .foreachBatch(_alert_writer(spark, work, threshold))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def spend_alerts(spark: SparkSession, work: str) -> DataFrame:
+    """Every alert raised so far, with the micro-batch that raised it."""
+    return spark.read.parquet(f"{work}/alerts")
+
+
+def run_spend_alerts(spark: SparkSession, landing_dir: str, work: str, threshold: float = OUTLIER_Z) -> DataFrame:
+    """Process every landed ad file and return all alerts raised."""
+    start_spend_alerts(spark, landing_dir, work, threshold).awaitTermination()
+    return spend_alerts(spark, work)

@@ -1,0 +1,121 @@
+"""Brand-day totals maintained by Structured Streaming over landed export
+files.
+
+Landed files are read as a file stream. Rows are deduplicated with
+streaming state over the same comparison columns as the batch cleaning (no
+watermark: a repeat may arrive any time later, and rows are never dropped
+for lateness), cleaned, and aggregated per report day and brand. The
+aggregate's groups are bounded by days x brands, so every micro-batch writes
+the complete totals table under its batch id; readers take the newest
+complete batch. Progress lives in the query's checkpoint folder, so a
+restarted query resumes at the first unprocessed file.
+
+The dedup state holds one entry per distinct export row; on a large cluster
+use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from adlytics.functions.dates import parse_day_first
+from adlytics.functions.ratios import ratio_or_null, round_half_up
+from adlytics.operators.cleaning import (
+    ad_dedup_projection,
+    ads_unflagged_from_dated,
+    sales_from_dated,
+    shop_dedup_projection,
+)
+from adlytics.sources.exports import AD_EXPORT_SCHEMA, SHOP_EXPORT_SCHEMA
+
+
+def read_landed(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int = 8) -> DataFrame:
+    """Landed Parquet export files as a stream, oldest files first."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("latestFirst", False)
+        .parquet(landing_dir)
+    )
+
+
+def _dedup(keys: DataFrame) -> DataFrame:
+    return keys.dropDuplicates(keys.columns)
+
+
+def ad_brand_day_totals(stream: DataFrame) -> DataFrame:
+    """Streaming totals per cleaned date and brand from raw ad rows."""
+    keys = _dedup(ad_dedup_projection(stream))
+    dated = keys.withColumn("date", parse_day_first(F.col("report_date"))).filter(F.col("date").isNotNull())
+    clean = ads_unflagged_from_dated(dated)
+    return clean.groupBy("date", "brand").agg(
+        F.sum("spend_inr").alias("total_spend_inr"),
+        F.sum("impressions").alias("total_impressions"),
+        F.sum("clicks").alias("total_clicks"),
+        F.sum("purchases").alias("total_purchases"),
+        F.sum("conversion_value_inr").alias("total_conversion_value_inr"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+
+
+def sales_brand_day_totals(stream: DataFrame) -> DataFrame:
+    """Streaming store totals per cleaned date and brand from raw shop rows."""
+    keys = _dedup(shop_dedup_projection(stream))
+    dated = keys.withColumn("date", parse_day_first(F.col("report_date"))).filter(F.col("date").isNotNull())
+    clean = sales_from_dated(dated)
+    return clean.groupBy(F.col("date").alias("date_id"), "brand").agg(
+        F.sum("total_sales_inr").alias("total_sales_inr"),
+        F.sum("returns_inr").alias("returns_inr"),
+        F.sum(F.col("total_sales_inr") - F.col("returns_inr")).alias("net_revenue_inr"),
+        F.sum("total_orders").alias("total_orders"),
+    )
+
+
+def _write_complete(output_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch rewrites its own folder, so replays are harmless.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def start_totals(totals: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Run a totals stream, writing the complete table per micro-batch."""
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_write_complete(output_dir))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest complete totals table written by a totals stream."""
+    written = spark.read.parquet(output_dir)
+    newest = written.select(F.max("batch_id")).scalar()
+    return written.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
+def run_ad_brand_day(spark: SparkSession, landing_dir: str, work: str, max_files_per_trigger: int = 8) -> DataFrame:
+    """Process every landed ad file (resuming from ``work``/checkpoint) and
+    return the totals per date and brand."""
+    stream = read_landed(spark, landing_dir, AD_EXPORT_SCHEMA, max_files_per_trigger)
+    q = start_totals(ad_brand_day_totals(stream), f"{work}/totals", f"{work}/checkpoint")
+    q.awaitTermination()
+    return latest_totals(spark, f"{work}/totals")
+
+
+def run_sales_brand_day(spark: SparkSession, landing_dir: str, work: str, max_files_per_trigger: int = 8) -> DataFrame:
+    """Process every landed shop file and return store totals per date and
+    brand, with average order value (null when there are no orders)."""
+    stream = read_landed(spark, landing_dir, SHOP_EXPORT_SCHEMA, max_files_per_trigger)
+    q = start_totals(sales_brand_day_totals(stream), f"{work}/totals", f"{work}/checkpoint")
+    q.awaitTermination()
+    out = latest_totals(spark, f"{work}/totals")
+    return out.withColumn(
+        "avg_order_value_inr", round_half_up(ratio_or_null(F.col("total_sales_inr"), F.col("total_orders")), 2)
+    )

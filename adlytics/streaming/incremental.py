@@ -1,0 +1,164 @@
+"""Incremental refresh of the cleaned tables from landed export files.
+
+The job runs repeatedly. Each run takes the export files not yet processed,
+deduplicates their rows against each other and against every row already
+stored, appends the new distinct rows as one batch, and only then records
+the files (and the batch) in a ledger. Readers see committed batches only.
+
+* A run that stops before its ledger entry leaves an uncommitted batch that
+  readers ignore; the next run processes the same files again.
+* A file that was committed is never read again.
+* A row repeated in a later file matches a stored row and is dropped, so
+  re-processing can neither lose nor double rows.
+
+Stored rows are the comparison rows of the dedup stage, split by report
+date. A new batch is compared only with the stored dates it touches, so a
+run reads the days it changes, not the whole table. The cleaned table is
+derived from the stored rows on read; for ads the outlier flags are
+recomputed over all stored rows at that point, because a new row moves the
+mean and deviation for every row.
+
+Layout under ``state_dir``: ``rows/batch_id=<n>/date=<d>/`` and ``ledger/``.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adlytics.operators.cleaning import (
+    ad_dedup_projection,
+    ads_from_dated,
+    drop_exact_duplicates,
+    sales_from_dated,
+    shop_dedup_projection,
+)
+from adlytics.functions.dates import parse_day_first
+from adlytics.sources.storage import checkpointed
+
+_KINDS = {
+    "ads": (ad_dedup_projection, ads_from_dated),
+    "sales": (shop_dedup_projection, sales_from_dated),
+}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(path.replace("file:", "", 1))
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+class IncrementalCleaner:
+    """Keeps one cleaned table (``kind`` 'ads' or 'sales') current as export
+    files land."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, kind: str):
+        if kind not in _KINDS:
+            raise ValueError(f"kind must be one of {sorted(_KINDS)}")
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.kind = kind
+        self._project, self._clean = _KINDS[kind]
+
+    @property
+    def rows_path(self) -> str:
+        return f"{self.state_dir}/rows"
+
+    @property
+    def ledger_path(self) -> str:
+        return f"{self.state_dir}/ledger"
+
+    def ledger(self) -> DataFrame | None:
+        """Committed files: export_file, loaded_at, batch_id, committed_at."""
+        if not _exists(self.spark, self.ledger_path):
+            return None
+        return self.spark.read.parquet(self.ledger_path)
+
+    def committed_batches(self) -> list[int]:
+        led = self.ledger()
+        if led is None:
+            return []
+        # one value per run: small, and needed to prune uncommitted batches
+        return sorted(r["batch_id"] for r in led.select("batch_id").distinct().collect())
+
+    def stored_rows(self) -> DataFrame | None:
+        """Comparison rows of all committed batches (``date`` included)."""
+        batches = self.committed_batches()
+        if not batches or not _exists(self.spark, self.rows_path):
+            return None
+        rows = self.spark.read.parquet(self.rows_path)
+        return rows.filter(F.col("batch_id").isin(batches)).drop("batch_id")
+
+    def pending_files(self, landed: DataFrame, max_files: int | None = None) -> DataFrame:
+        """Landed (export_file, loaded_at) not yet committed, oldest first."""
+        files = landed.select("export_file", "loaded_at").distinct()
+        led = self.ledger()
+        if led is not None:
+            files = files.join(led.select("export_file").distinct(), "export_file", "left_anti")
+        files = files.orderBy("loaded_at", "export_file")
+        return files.limit(max_files) if max_files is not None else files
+
+    def run(self, landed: DataFrame, max_files: int | None = None) -> int | None:
+        """Process the pending files of ``landed`` (rows of all landed files
+        so far). Returns the committed batch id, or None when nothing was
+        pending."""
+        pending = self.pending_files(landed, max_files)
+        if max_files is not None:
+            # a bounded list of file names taken for this run
+            names = [r["export_file"] for r in pending.select("export_file").collect()]
+            if not names:
+                return None
+            new_raw = landed.filter(F.col("export_file").isin(names))
+        else:
+            new_raw = landed.join(pending.select("export_file"), "export_file", "left_semi")
+        keys = drop_exact_duplicates(self._project(new_raw)).withColumn("date", parse_day_first(F.col("report_date")))
+        # one materialisation feeds both the list of touched days and the write
+        keys = checkpointed(keys)
+        stored = self.stored_rows()
+        if stored is not None:
+            # Only stored days that the new rows touch take part in the
+            # comparison (partition pruning on the date folders); the list
+            # holds at most one entry per calendar day.
+            days = [r["date"] for r in keys.select("date").distinct().collect()]
+            in_days = F.col("date").isin([d for d in days if d is not None])
+            if None in days:
+                in_days = in_days | F.col("date").isNull()
+            touched = stored.filter(in_days)
+            cond = reduce(lambda a, b: a & b, [keys[c].eqNullSafe(touched[c]) for c in keys.columns])
+            keys = keys.join(touched, cond, "left_anti")
+        batch_id = time.time_ns()
+        files = new_raw.select("export_file", "loaded_at").distinct()
+        (
+            keys.withColumn("batch_id", F.lit(batch_id))
+            .repartition("date")
+            .write.mode("append")
+            .partitionBy("batch_id", "date")
+            .parquet(self.rows_path)
+        )
+        self._commit(files, batch_id)
+        return batch_id
+
+    def _commit(self, files: DataFrame, batch_id: int) -> None:
+        (
+            files.withColumn("batch_id", F.lit(batch_id))
+            .withColumn("committed_at", F.current_timestamp())
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(self.ledger_path)
+        )
+
+    def table(self) -> DataFrame:
+        """The cleaned table over every committed row (flags recomputed over
+        all of them for ads)."""
+        stored = self.stored_rows()
+        if stored is None:
+            raise FileNotFoundError(f"nothing committed under {self.state_dir}")
+        return self._clean(stored.filter(F.col("date").isNotNull()))
