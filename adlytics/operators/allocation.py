@@ -37,17 +37,17 @@ def split_budget(candidates: DataFrame, group: str, budget: str) -> DataFrame:
     rows need brand, region, historical_roas and historical_roi_pct. Windows
     run over one request's candidates, at most one per brand-region pair."""
     per_group = Window.partitionBy(group)
-    w = candidates.withColumn("_w", roas_weight(candidates))
-    w = w.withColumn("_W", F.sum("_w").over(per_group))
-    share = F.col(budget).cast("long") * F.col("_w")
+    w = candidates.withColumn("_weight", roas_weight(candidates))
+    w = w.withColumn("_weight_total", F.sum("_weight").over(per_group))
+    share = F.col(budget).cast("long") * F.col("_weight")
     w = w.withColumns(
         {
-            "_base": F.when(F.col("_W") > 0, F.floor(share / F.col("_W")).cast("long")).otherwise(F.lit(0).cast("long")),
-            "_rem": F.when(F.col("_W") > 0, F.pmod(share, F.col("_W"))).otherwise(F.lit(0).cast("long")),
+            "_base": F.when(F.col("_weight_total") > 0, F.floor(share / F.col("_weight_total")).cast("long")).otherwise(F.lit(0).cast("long")),
+            "_rem": F.when(F.col("_weight_total") > 0, F.pmod(share, F.col("_weight_total"))).otherwise(F.lit(0).cast("long")),
         }
     )
     w = w.withColumn(
-        "_left", F.when(F.col("_W") > 0, F.col(budget).cast("long") - F.sum("_base").over(per_group)).otherwise(F.lit(0).cast("long"))
+        "_left", F.when(F.col("_weight_total") > 0, F.col(budget).cast("long") - F.sum("_base").over(per_group)).otherwise(F.lit(0).cast("long"))
     )
     order = Window.partitionBy(group).orderBy(F.desc("_rem"), F.asc("brand"), F.asc("region"))
     w = w.withColumn("_pos", F.row_number().over(order))
@@ -56,9 +56,9 @@ def split_budget(candidates: DataFrame, group: str, budget: str) -> DataFrame:
     return w.withColumns(
         {
             "allocation_pct": F.col("amount_inr") * 100.0 / F.col(budget),
-            "reason": _reason(F.col("amount_inr"), F.col("_w"), F.col("_W")),
+            "reason": _reason(F.col("amount_inr"), F.col("_weight"), F.col("_weight_total")),
         }
-    ).drop("_w", "_W", "_base", "_rem", "_left", "_pos")
+    ).drop("_weight", "_weight_total", "_base", "_rem", "_left", "_pos")
 
 
 def allocate_budget(wh: Warehouse, budget: int = 500_000, region: str | None = None) -> DataFrame:

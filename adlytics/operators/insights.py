@@ -142,9 +142,9 @@ def _alert_rows(wh: Warehouse) -> DataFrame:
     )
 
 
-ALERT_ORDER = (
-    F.desc("spend_inr"), F.asc("date_id"), F.asc("campaign_name"), F.asc("region"), F.asc("cpc_inr"), F.asc("roas"),
-)
+def alert_order() -> list:
+    """Highest rounded spend first, then date, name, region, CPC and ROAS."""
+    return [F.desc("spend_inr"), F.asc("date_id"), F.asc("campaign_name"), F.asc("region"), F.asc("cpc_inr"), F.asc("roas")]
 
 
 def anomaly_alerts(wh: Warehouse, kind: str, brand: str | None = None, limit: int | None = ALERT_LIMIT) -> DataFrame:
@@ -158,7 +158,7 @@ def anomaly_alerts(wh: Warehouse, kind: str, brand: str | None = None, limit: in
     rows = rows.filter(cond)
     if brand is not None and brand != ALL_BRANDS:
         rows = rows.filter(F.col("brand") == brand)
-    rows = rows.orderBy(*ALERT_ORDER)
+    rows = rows.orderBy(*alert_order())
     return rows.limit(limit) if limit is not None else rows
 
 
@@ -184,7 +184,7 @@ def anomaly_alerts_for_requests(wh: Warehouse, requests: DataFrame, limit: int =
     )
     selectors = requests.select("flag_type", "brand_filter").distinct()
     wanted = offered.join(selectors, ["flag_type", "brand_filter"], "left_semi")
-    order = Window.partitionBy("flag_type", "brand_filter").orderBy(*ALERT_ORDER)
+    order = Window.partitionBy("flag_type", "brand_filter").orderBy(*alert_order())
     best = wanted.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= limit).drop("_n")
     out = requests.select("request_id", "flag_type", "brand_filter").join(best, ["flag_type", "brand_filter"], "inner")
     return out.select("request_id", *ALERT_COLUMNS)
