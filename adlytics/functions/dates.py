@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adlytics.functions.sqltext import col, ident, literal
+
 DAY_FIRST_FORMAT = "d-M-yyyy"
 
 # Shape of a day-first date; the parser alone would also take five-digit years.
 _DAY_FIRST_SHAPE = r"^\d{1,2}-\d{1,2}-\d{4}$"
 
 
-def parse_day_first(raw: Column) -> Column:
+def parse_day_first(name: str) -> Column:
     """Date of a ``D-M-YYYY`` cell (zero padding optional), else null.
 
     Impossible days (``31-02-2026``), ISO or slashed dates, trailing times and
     surrounding spaces all give null.
     """
-    return F.when(raw.rlike(_DAY_FIRST_SHAPE), F.try_to_date(raw, DAY_FIRST_FORMAT))
+    e = ident(name)
+    return col(f"CASE WHEN {e} RLIKE {literal(_DAY_FIRST_SHAPE)} THEN try_to_date({e}, {literal(DAY_FIRST_FORMAT)}) END")
 
 
 def day_of_week(d: Column) -> Column:

@@ -1,19 +1,23 @@
-"""Number parsing for export cells held as text."""
+"""Number parsing for export cells held as text (SQL-text expressions, see
+:mod:`adlytics.functions.sqltext`)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlytics.functions.text import is_missing, strip_space
+from adlytics.functions.sqltext import col, ident, in_list, literal
+from adlytics.functions.text import missing_sql, strip_sql
 
 # Characters a plain decimal number may contain besides digits (lower case):
 # sign, point and exponent marker. Anything else must spell an infinity.
 _NUMBER_CHARS = "0123456789+-.e"
 _INFINITIES = ("", "inf", "infinity")
 
-def parse_number(raw: Column) -> Column:
-    """Double value of a numeric cell, or null when it is missing or junk.
+
+def number_sql(e: str) -> str:
+    """SQL: double value of the raw cell ``e``, or null when it is missing or
+    junk.
 
     Leading and trailing white space is ignored; sign, decimal point,
     exponent and infinities are accepted. Spark's cast alone is too lenient
@@ -23,14 +27,20 @@ def parse_number(raw: Column) -> Column:
     repaired later, after ratios are computed. No regular expression runs,
     since this is evaluated on every raw row before the dedup shuffle.
     """
-    s = strip_space(raw)
-    plain = F.translate(F.lower(s), _NUMBER_CHARS, "").isin(*_INFINITIES)
-    return F.when(~is_missing(raw) & plain & (s != ""), s.try_cast("double"))
+    s = strip_sql(e)
+    plain = f"translate(lower({s}), {literal(_NUMBER_CHARS)}, '') IN {in_list(_INFINITIES)}"
+    return f"CASE WHEN NOT {missing_sql(e)} AND {plain} AND {s} <> '' THEN try_cast({s} AS DOUBLE) END"
+
+
+def parse_number(name: str) -> Column:
+    """Parsed double of a numeric cell (see :func:`number_sql`)."""
+    return col(number_sql(ident(name)))
 
 
-def is_unparseable(raw: Column) -> Column:
+def is_unparseable(name: str) -> Column:
     """True for a present cell that is not a number (``oops``, ``NAN``, ``1,000``)."""
-    return ~is_missing(raw) & parse_number(raw).isNull()
+    e = ident(name)
+    return col(f"NOT {missing_sql(e)} AND ({number_sql(e)}) IS NULL")
 
 
 def finite_or_zero(c: Column) -> Column:
@@ -38,50 +48,43 @@ def finite_or_zero(c: Column) -> Column:
     return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(0.0)).otherwise(c)
 
 
-def repaired_amount(raw: Column) -> Column:
-    """Cleaned metric: parsed value, 0 for missing or junk, non-negative.
+def _decimal_parts_sql(e: str):
+    """SQL pieces of a decimal number without exponent: whether the cell is
+    one, its sign, integer digits without leading zeros and fraction digits
+    without trailing zeros. String functions only."""
+    s = strip_sql(e)
+    signed = f"(startswith({s}, '+') OR startswith({s}, '-'))"
+    sign = f"(CASE WHEN {signed} THEN substr({s}, 1, 1) ELSE '' END)"
+    body = f"(CASE WHEN {signed} THEN substr({s}, 2) ELSE {s} END)"
+    digits_removed = f"translate({body}, '0123456789', '')"
+    ok = f"(NOT {missing_sql(e)} AND {digits_removed} IN ('', '.') AND length({body}) > length({digits_removed}))"
+    whole = f"TRIM(LEADING '0' FROM substring_index({body}, '.', 1))"
+    frac = f"(CASE WHEN instr({body}, '.') > 0 THEN TRIM(TRAILING '0' FROM substring_index({body}, '.', -1)) ELSE '' END)"
+    return ok, sign, whole, frac
 
-    Infinities are kept here (they feed the row ratios) and zeroed afterwards
-    with :func:`finite_or_zero`.
-    """
-    return F.abs(F.coalesce(parse_number(raw), F.lit(0.0)))
-
-
-def _decimal_parts(raw: Column):
-    """Sign, integer digits (leading zeros removed) and fraction digits
-    (trailing zeros removed) of a decimal number without exponent, and
-    whether the cell is one. String functions only, no regular expression."""
-    s = strip_space(raw)
-    signed = s.startswith("+") | s.startswith("-")
-    sign = F.when(signed, F.substring(s, 1, 1)).otherwise(F.lit(""))
-    body = F.when(signed, F.substring(s, 2, 1 << 30)).otherwise(s)
-    has_point = F.instr(body, ".") > 0
-    whole = F.substring_index(body, ".", 1)
-    frac = F.when(has_point, F.substring_index(body, ".", -1)).otherwise(F.lit(""))
-    digits_only = F.translate(body, "0123456789", "")
-    ok = (
-        ~is_missing(raw)
-        & digits_only.isin("", ".")
-        & (F.length(body) > F.length(digits_only))
-    )
-    return ok, sign, F.ltrim(whole, F.lit("0")), F.rtrim(frac, F.lit("0"))
-
-
-def integer_text(raw: Column) -> Column:
+
+def integer_text_sql(e: str) -> str:
+    ok, sign, whole, _ = _decimal_parts_sql(e)
+    digits = f"(CASE WHEN {whole} = '' THEN '0' ELSE {whole} END)"
+    return f"CASE WHEN {ok} THEN (CASE WHEN {sign} = '-' AND {digits} <> '0' THEN concat('-', {digits}) ELSE {digits} END) END"
+
+
+def integer_text(name: str) -> Column:
     """Integer part of a decimal number as plain digits, exact at any length
     (``5000012345.0`` -> ``5000012345``); null when the cell is not a decimal
     number."""
-    ok, sign, whole, _ = _decimal_parts(raw)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    signed = F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
-    return F.when(ok, signed)
+    return col(integer_text_sql(ident(name)))
+
+
+def decimal_identity_sql(e: str) -> str:
+    ok, sign, whole, frac = _decimal_parts_sql(e)
+    digits = f"(CASE WHEN {whole} = '' THEN '0' ELSE {whole} END)"
+    body = f"(CASE WHEN {frac} = '' THEN {digits} ELSE concat({digits}, '.', {frac}) END)"
+    zero = f"({digits} = '0' AND {frac} = '')"
+    return f"CASE WHEN {ok} THEN (CASE WHEN {sign} = '-' AND NOT {zero} THEN concat('-', {body}) ELSE {body} END) END"
 
 
-def decimal_identity(raw: Column) -> Column:
+def decimal_identity(name: str) -> Column:
     """Canonical text of a decimal number's exact value (``007.50`` -> ``7.5``),
     used to compare order numbers by value; null when not a decimal number."""
-    ok, sign, whole, frac = _decimal_parts(raw)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    body = F.when(frac == "", digits).otherwise(F.concat(digits, F.lit("."), frac))
-    is_zero = (digits == "0") & (frac == "")
-    return F.when(ok, F.when((sign == "-") & ~is_zero, F.concat(F.lit("-"), body)).otherwise(body))
+    return col(decimal_identity_sql(ident(name)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adlytics.functions.sqltext import col, ident, in_list, literal
+
 # Cells that the exports use for "no value"; they compare equal to each other
 # and to null.
 MISSING_TOKENS = (
@@ -42,67 +44,79 @@ _WORD_START = r"(?<=\P{L})(?=\p{L})"
 _MARK = "\u0000"
 
 
-def missing_to_null(c: Column) -> Column:
-    """Null when the cell is null or exactly one of the missing tokens."""
-    return F.when(c.isNull() | c.isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
-
-
-def is_missing(c: Column) -> Column:
-    """True when the raw cell is null or a missing token (never null)."""
-    return c.isNull() | c.isin(*MISSING_TOKENS)
+def missing_sql(e: str) -> str:
+    """SQL: true when the raw cell ``e`` is null or exactly a missing token."""
+    return f"({e} IS NULL OR {e} IN {in_list(MISSING_TOKENS)})"
 
 
-def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space (tabs, no-break spaces, ...)."""
-    return F.btrim(c, F.lit(EDGE_SPACE))
+def strip_sql(e: str) -> str:
+    """SQL: ``e`` without leading and trailing white space."""
+    return f"btrim({e}, {literal(EDGE_SPACE)})"
 
 
-def title_case(c: Column) -> Column:
-    """Upper-case every letter that starts the text or follows a non-letter,
-    lower-case every other letter: ``tof_broad-IN 2x`` -> ``Tof_Broad-In 2X``.
+def title_sql(e: str) -> str:
+    """SQL: ``e`` with every letter that starts the text or follows a
+    non-letter upper-cased and every other letter lower-cased.
 
     Spark's ``initcap`` only treats spaces as word breaks. Here each word
     start is marked with a NUL character (one cached regular expression),
     the text is split on that single character, and every piece is
     capitalised.
     """
-    marked = F.regexp_replace(c, _WORD_START, _MARK)
-    pieces = F.split(marked, _MARK)
-    return F.array_join(
-        F.transform(
-            pieces,
-            lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))),
-        ),
-        "",
+    marked = f"regexp_replace({e}, {literal(_WORD_START)}, {literal(_MARK)})"
+    return (
+        f"array_join(transform(split({marked}, {literal(_MARK)}), "
+        f"_w -> concat(upper(substr(_w, 1, 1)), lower(substr(_w, 2)))), '')"
     )
 
 
-def titled(raw: Column) -> Column:
-    """Stripped and title-cased text (first half of :func:`clean_label`)."""
-    return title_case(strip_space(raw))
+def label_from_titled_sql(raw: str, titled_text: str) -> str:
+    """SQL: ``Unknown`` for missing cells and spellings of "nothing", else
+    the title-cased text."""
+    return f"CASE WHEN {missing_sql(raw)} OR {titled_text} IN {in_list(UNKNOWN_SPELLINGS)} THEN {literal(UNKNOWN)} ELSE {titled_text} END"
+
+
+def missing_to_null(name: str) -> Column:
+    """The cell, or null when it is null or exactly one of the missing tokens."""
+    e = ident(name)
+    return col(f"CASE WHEN {missing_sql(e)} THEN NULL ELSE {e} END")
+
+
+def is_missing(name: str) -> Column:
+    """True when the raw cell is null or a missing token (never null)."""
+    return col(missing_sql(ident(name)))
+
+
+def strip_space(name: str) -> Column:
+    """The cell without leading and trailing white space (tabs, no-break
+    spaces, ideographic spaces)."""
+    return col(strip_sql(ident(name)))
 
 
-def label_from_titled(raw: Column, titled_text: Column) -> Column:
-    """Second half of :func:`clean_label`: ``Unknown`` for missing cells and
-    for the spellings of "nothing"."""
-    return F.when(is_missing(raw) | titled_text.isin(*UNKNOWN_SPELLINGS), F.lit(UNKNOWN)).otherwise(titled_text)
+def title_case(name: str) -> Column:
+    """Title case of a column: ``tof_broad-IN 2x`` -> ``Tof_Broad-In 2X``."""
+    return col(title_sql(ident(name)))
 
 
-def clean_label(raw: Column) -> Column:
+def clean_label(name: str) -> Column:
     """Cleaned categorical label: strip, title case, and ``Unknown`` for
     missing cells and for the spellings of "nothing" in ``UNKNOWN_SPELLINGS``.
-
-    Inside a single projection the title-cased text would be computed twice;
-    :func:`clean_labels` evaluates it once per column."""
-    return label_from_titled(raw, titled(raw))
+    :func:`clean_labels` does the same for several columns while computing
+    each title case once."""
+    e = ident(name)
+    return col(label_from_titled_sql(e, title_sql(strip_sql(e))))
 
 
 def clean_labels(df, mapping, keep):
     """Select ``keep`` plus one cleaned label per (raw column, name) pair of
     ``mapping``. The title-cased text is materialised in a first projection,
     which the optimizer keeps separate because it is used twice."""
-    staged = df.select(*keep, *[F.col(raw) for raw, _ in mapping], *[titled(F.col(raw)).alias(f"{name}__titled") for raw, name in mapping])
+    staged = df.select(
+        *keep,
+        *[F.col(raw) for raw, _ in mapping],
+        *[col(title_sql(strip_sql(ident(raw)))).alias(f"{name}__titled") for raw, name in mapping],
+    )
     return staged.select(
         *keep,
-        *[label_from_titled(F.col(raw), F.col(f"{name}__titled")).alias(name) for raw, name in mapping],
+        *[col(label_from_titled_sql(ident(raw), ident(f"{name}__titled"))).alias(name) for raw, name in mapping],
     )

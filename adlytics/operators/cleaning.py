@@ -27,15 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.functions.dates import parse_day_first
-from adlytics.functions.numbers import (
-    decimal_identity,
-    finite_or_zero,
-    integer_text,
-    parse_number,
-)
+from adlytics.functions.numbers import decimal_identity_sql, finite_or_zero, integer_text_sql, number_sql
+from adlytics.functions.sqltext import col, ident
 from adlytics.functions.ratios import positive_ratio_or_zero
 from adlytics.sources.exports import AD_EXPORT_COLUMNS, SHOP_EXPORT_COLUMNS
-from adlytics.functions.text import UNKNOWN, clean_labels, is_missing, missing_to_null, strip_space
+from adlytics.functions.text import UNKNOWN, clean_labels, missing_sql, missing_to_null, strip_sql
 
 # Ad export metric columns and their cleaned names, in output order.
 AD_METRICS = (
@@ -118,15 +114,15 @@ def metric_key_columns(raw_name: str) -> list[Column]:
     """Two comparison columns for one numeric export cell: its parsed value,
     and its raw text when it is present but does not parse. Both are null for
     a missing cell, so missing equals missing."""
-    raw = F.col(raw_name)
-    value = parse_number(raw)
-    junk = F.when(~is_missing(raw) & value.isNull(), raw)
-    return [value.alias(_value(raw_name)), junk.alias(_junk(raw_name))]
+    e = ident(raw_name)
+    value = number_sql(e)
+    junk = f"CASE WHEN NOT {missing_sql(e)} AND ({value}) IS NULL THEN {e} END"
+    return [col(value).alias(_value(raw_name)), col(junk).alias(_junk(raw_name))]
 
 
 def text_key_column(raw_name: str) -> Column:
     """Comparison column for a text cell: the raw text, null when missing."""
-    return missing_to_null(F.col(raw_name)).alias(raw_name)
+    return missing_to_null(raw_name).alias(raw_name)
 
 
 @dataclass(frozen=True)
@@ -248,7 +244,7 @@ def _dedup_stage(keys: DataFrame, materialize: bool) -> tuple[DataFrame, DataFra
     deduplicated rows (with the parsed date) are written once as a reliable
     checkpoint in the shared work folder, so jobs that read the stages
     several times do not repeat the scan and the dedup shuffle."""
-    dedup = drop_exact_duplicates(keys).withColumn("date", parse_day_first(F.col("report_date")))
+    dedup = drop_exact_duplicates(keys).withColumn("date", parse_day_first("report_date"))
     if materialize:
         from adlytics.sources.storage import checkpointed
 
@@ -289,20 +285,19 @@ def order_key_column(raw_name: str = "order_id") -> Column:
     value when it is a decimal number (``5001.0`` and `` 5001`` both give
     ``5001``), else its raw text, null when missing. A text that is not a
     decimal number can never equal a canonical value."""
-    raw = F.col(raw_name)
-    return F.coalesce(decimal_identity(raw), missing_to_null(raw)).alias(raw_name)
+    e = ident(raw_name)
+    return col(f"coalesce({decimal_identity_sql(e)}, CASE WHEN {missing_sql(e)} THEN NULL ELSE {e} END)").alias(raw_name)
 
 
-def clean_order_id(key: Column) -> Column:
+def clean_order_id(key_name: str) -> Column:
     """Cleaned order number from its comparison column: integer digits for a
     decimal number, ``Unknown`` when missing, else the stripped text."""
-    digits = integer_text(key)
-    stripped = strip_space(key)
-    return (
-        F.when(key.isNull(), F.lit(UNKNOWN))
-        .when(digits.isNotNull(), digits)
-        .when(stripped == "", F.lit(UNKNOWN))
-        .otherwise(stripped)
+    e = ident(key_name)
+    digits = integer_text_sql(e)
+    stripped = strip_sql(e)
+    return col(
+        f"CASE WHEN {e} IS NULL THEN 'Unknown' WHEN ({digits}) IS NOT NULL THEN {digits} "
+        f"WHEN {stripped} = '' THEN 'Unknown' ELSE {stripped} END"
     )
 
 
@@ -325,7 +320,7 @@ def shop_repairs(df: DataFrame) -> DataFrame:
     metrics = [F.abs(finite_or_zero(F.col(_value(raw)))).alias(name) for raw, name in SHOP_METRICS]
     base = df.select(
         F.col("date"),
-        clean_order_id(F.col("order_id")).alias("order_id"),
+        clean_order_id("order_id").alias("order_id"),
         *[F.col(raw) for raw, _ in SHOP_LABELS],
         *metrics,
     )

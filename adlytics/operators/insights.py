@@ -323,12 +323,12 @@ def month_spend_vs_revenue(wh: Warehouse, year: int, month: int, by: tuple[str,
     """Ad spend against store revenue in one month, each sale counted once,
     grouped by ``by`` (each side by its own attributes)."""
     start, end = _month_range(year, month)
-    ranged = wh.__class__(
-        dim_date=wh.dim_date,
-        dim_campaign=wh.dim_campaign,
-        dim_channel=wh.dim_channel,
-        fact_campaign_performance=wh.fact_campaign_performance,
-        fact_sales=wh.fact_sales,
+    ranged = Warehouse(
+        dim_date=lambda: wh.dim_date,
+        dim_campaign=lambda: wh.dim_campaign,
+        dim_channel=lambda: wh.dim_channel,
+        fact_campaign_performance=lambda: wh.fact_campaign_performance,
+        fact_sales=lambda: wh.fact_sales,
         ad_detail=_in_period(wh.ads(), start, end),
         sales_detail=_in_period(wh.sales(), start, end),
     )

@@ -11,8 +11,6 @@ splitting) when a dimension is too large to broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,11 +72,14 @@ SALES_DETAIL_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """The five star-schema tables as DataFrames, plus each fact's rows with
     their dimension attributes (``ad_detail``, ``sales_detail``).
 
+    Members may be given as DataFrames or as zero-argument functions that
+    build them; a function runs on first use, so a job that reads only the
+    detail rows never builds (or numbers) a dimension.
+
     When the warehouse is built from cleaned tables in the same job, the
     detail frames are the cleaned rows themselves: the fact is an inner join
     of those rows with a dimension built from them, so joining back would
@@ -86,13 +87,25 @@ class Warehouse:
     fact joined to its dimension.
     """
 
-    dim_date: DataFrame
-    dim_campaign: DataFrame
-    dim_channel: DataFrame
-    fact_campaign_performance: DataFrame
-    fact_sales: DataFrame
-    ad_detail: DataFrame | None = None
-    sales_detail: DataFrame | None = None
+    _MEMBERS = ("dim_date", "dim_campaign", "dim_channel", "fact_campaign_performance", "fact_sales", "ad_detail", "sales_detail")
+
+    def __init__(self, dim_date, dim_campaign, dim_channel, fact_campaign_performance, fact_sales, ad_detail=None, sales_detail=None):
+        self._given = dict(zip(self._MEMBERS, (dim_date, dim_campaign, dim_channel, fact_campaign_performance, fact_sales, ad_detail, sales_detail)))
+        self._built: dict[str, DataFrame | None] = {}
+
+    def _member(self, name: str) -> DataFrame | None:
+        if name not in self._built:
+            given = self._given[name]
+            self._built[name] = given() if callable(given) and not isinstance(given, DataFrame) else given
+        return self._built[name]
+
+    dim_date = property(lambda self: self._member("dim_date"))
+    dim_campaign = property(lambda self: self._member("dim_campaign"))
+    dim_channel = property(lambda self: self._member("dim_channel"))
+    fact_campaign_performance = property(lambda self: self._member("fact_campaign_performance"))
+    fact_sales = property(lambda self: self._member("fact_sales"))
+    ad_detail = property(lambda self: self._member("ad_detail"))
+    sales_detail = property(lambda self: self._member("sales_detail"))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -102,7 +115,7 @@ class Warehouse:
 
     @property
     def spark(self) -> SparkSession:
-        return self.fact_campaign_performance.sparkSession
+        return SparkSession.getActiveSession() or self.ads().sparkSession
 
     def ads(self) -> DataFrame:
         """Ad fact rows with brand, campaign_name, status and region."""
@@ -194,15 +207,25 @@ def sales_detail_from_clean(clean_sales: DataFrame) -> DataFrame:
 
 
 def build_warehouse(clean_ads: DataFrame, clean_sales: DataFrame) -> Warehouse:
-    """All five tables from the two cleaned tables (lazy)."""
-    dim_campaign = build_dim_campaign(clean_ads)
-    dim_channel = build_dim_channel(clean_sales)
+    """All five tables from the two cleaned tables; each is built on first use."""
+    cache: dict[str, DataFrame] = {}
+
+    def dim_campaign():
+        if "c" not in cache:
+            cache["c"] = build_dim_campaign(clean_ads)
+        return cache["c"]
+
+    def dim_channel():
+        if "s" not in cache:
+            cache["s"] = build_dim_channel(clean_sales)
+        return cache["s"]
+
     return Warehouse(
-        dim_date=build_dim_date(clean_ads, clean_sales),
+        dim_date=lambda: build_dim_date(clean_ads, clean_sales),
         dim_campaign=dim_campaign,
         dim_channel=dim_channel,
-        fact_campaign_performance=build_fact_campaign(clean_ads, dim_campaign),
-        fact_sales=build_fact_sales(clean_sales, dim_channel),
-        ad_detail=ad_detail_from_clean(clean_ads),
-        sales_detail=sales_detail_from_clean(clean_sales),
+        fact_campaign_performance=lambda: build_fact_campaign(clean_ads, dim_campaign()),
+        fact_sales=lambda: build_fact_sales(clean_sales, dim_channel()),
+        ad_detail=lambda: ad_detail_from_clean(clean_ads),
+        sales_detail=lambda: sales_detail_from_clean(clean_sales),
     )

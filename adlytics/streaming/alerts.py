@@ -92,7 +92,7 @@ def start_spend_alerts(
     stream = read_landed(spark, landing_dir, AD_EXPORT_SCHEMA, max_files_per_trigger)
     keys = ad_dedup_projection(stream)
     keys = keys.dropDuplicates(keys.columns)
-    dated = keys.withColumn("date", parse_day_first(F.col("report_date"))).filter(F.col("date").isNotNull())
+    dated = keys.withColumn("date", parse_day_first("report_date")).filter(F.col("date").isNotNull())
     writer = (
         dated.writeStream.outputMode("append")
         .option("checkpointLocation", f"{work}/checkpoint")

@@ -49,7 +49,7 @@ def _dedup(keys: DataFrame) -> DataFrame:
 def ad_brand_day_totals(stream: DataFrame) -> DataFrame:
     """Streaming totals per cleaned date and brand from raw ad rows."""
     keys = _dedup(ad_dedup_projection(stream))
-    dated = keys.withColumn("date", parse_day_first(F.col("report_date"))).filter(F.col("date").isNotNull())
+    dated = keys.withColumn("date", parse_day_first("report_date")).filter(F.col("date").isNotNull())
     clean = ads_unflagged_from_dated(dated)
     return clean.groupBy("date", "brand").agg(
         F.sum("spend_inr").alias("total_spend_inr"),
@@ -64,7 +64,7 @@ def ad_brand_day_totals(stream: DataFrame) -> DataFrame:
 def sales_brand_day_totals(stream: DataFrame) -> DataFrame:
     """Streaming store totals per cleaned date and brand from raw shop rows."""
     keys = _dedup(shop_dedup_projection(stream))
-    dated = keys.withColumn("date", parse_day_first(F.col("report_date"))).filter(F.col("date").isNotNull())
+    dated = keys.withColumn("date", parse_day_first("report_date")).filter(F.col("date").isNotNull())
     clean = sales_from_dated(dated)
     return clean.groupBy(F.col("date").alias("date_id"), "brand").agg(
         F.sum("total_sales_inr").alias("total_sales_inr"),

@@ -119,7 +119,7 @@ class IncrementalCleaner:
             new_raw = landed.filter(F.col("export_file").isin(names))
         else:
             new_raw = landed.join(pending.select("export_file"), "export_file", "left_semi")
-        keys = drop_exact_duplicates(self._project(new_raw)).withColumn("date", parse_day_first(F.col("report_date")))
+        keys = drop_exact_duplicates(self._project(new_raw)).withColumn("date", parse_day_first("report_date"))
         # one materialisation feeds both the list of touched days and the write
         keys = checkpointed(keys)
         stored = self.stored_rows()

@@ -16,7 +16,7 @@ def one_col(spark, values, dtype="string"):
 
 
 def apply(spark, values, fn, dtype="string"):
-    return [r[0] for r in one_col(spark, values, dtype).select(fn(F.col("v"))).collect()]
+    return [r[0] for r in one_col(spark, values, dtype).select(fn("v")).collect()]
 
 
 def test_title_case_capitalises_after_any_non_letter(spark):
@@ -82,7 +82,7 @@ def test_calendar_week_matches_python_strftime(spark):
 
 def test_month_shift_keeps_month_ends(spark):
     days = [dt.date(2026, 3, 31), dt.date(2026, 2, 28), dt.date(2026, 3, 15), dt.date(2024, 3, 29)]
-    got = apply(spark, days, shift_back_one_month, "date")
+    got = apply(spark, days, lambda c: shift_back_one_month(F.col(c)), "date")
     assert got == [dt.date(2026, 2, 28), dt.date(2026, 1, 31), dt.date(2026, 2, 15), dt.date(2024, 2, 29)]
 
 
