@@ -139,3 +139,9 @@ def campaign_detail(spark: SparkSession, source_dir: str, name: str = ALWAYS_ON_
 def approx_active_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct campaign names per brand and month."""
     return insights.approx_active_campaigns(warehouse(spark, source_dir))
+
+
+def campaign_detail_by_brand(spark: SparkSession, source_dir: str, name: str = ALWAYS_ON_CAMPAIGN) -> DataFrame:
+    """One campaign name's spend, value and ROAS by brand and region (the
+    follow-up when the same name runs under several brands)."""
+    return insights.campaign_detail(warehouse(spark, source_dir), name, ("brand", "region"))

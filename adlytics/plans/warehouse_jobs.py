@@ -113,3 +113,10 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_vs_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad spend against store revenue per brand and month, sales counted once."""
     return views.spend_vs_sales(warehouse(spark, source_dir))
+
+
+def spend_vs_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ad spend against store revenue per brand, region and month, each sale
+    counted once under its own region (the corrected counterpart of the
+    region-level views, which give every region the brand's whole sales)."""
+    return views.spend_vs_sales(warehouse(spark, source_dir), ("brand", "region", "year", "month"))
