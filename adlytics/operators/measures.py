@@ -210,3 +210,123 @@ def spend_share(df: DataFrame, total_col: str = "total_spend", within: list[str]
     whose size is bounded by the dimension members."""
     w = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
     return ratio_or_zero(F.col(total_col), F.sum(total_col).over(w))
+
+
+# Dimension columns each fact reaches (calendar through the date dimension,
+# attributes through its own dimension).
+CALENDAR_KEYS = ("date_id", "day_of_week", "week", "month", "month_name", "quarter", "year")
+AD_KEYS = CALENDAR_KEYS + ("brand", "campaign_name", "status", "region")
+SALES_KEYS = CALENDAR_KEYS + ("sales_channel",)
+SALES_MEASURES = set(SALES_SUMS)
+AD_MEASURES = set(AD_SUMS) | {"ctr", "cpc", "cpm", "roas", "roi", "conversion_rate", "spend_share",
+                              "previous_month_spend", "mom_spend_change"}
+
+
+def _members(values):
+    if values is None:
+        return None
+    return [values] if isinstance(values, str) else list(values)
+
+
+def measures(
+    wh: Warehouse,
+    names=BASE_MEASURES,
+    by=(),
+    date_from=None,
+    date_to=None,
+    brand=None,
+    region=None,
+    status=None,
+    sales_channel=None,
+    filter_sales_by_brand: bool = False,
+) -> DataFrame:
+    """Evaluate named measures grouped by dimension columns ``by`` under an
+    inclusive date range and member filters (a value or a list of values).
+
+    Filters flow from a dimension to its own fact only: brand, region and
+    status filter ad rows; sales channel filters sales rows; brand reaches
+    sales only with ``filter_sales_by_brand`` (through the channel's brand).
+    Grouping a measure by a column its fact cannot reach raises
+    ``ValueError``; groups with no rows are omitted. ``spend_share`` divides
+    by the spend with the region filter and region grouping removed (all
+    other filters kept). ``previous_month_spend`` needs ``year`` and
+    ``month`` in ``by`` and reads the earlier month before the date filter;
+    ``mom_spend_change`` is null when it is missing or 0.
+    """
+    names, by = list(names), list(by)
+    sales_keys = SALES_KEYS + (("brand",) if filter_sales_by_brand else ())
+    wants_ads = any(n in AD_MEASURES for n in names)
+    wants_sales = any(n in SALES_MEASURES for n in names)
+    unknown = [n for n in names if n not in AD_MEASURES | SALES_MEASURES]
+    if unknown:
+        raise ValueError(f"unknown measures: {unknown}")
+    if wants_ads and not set(by) <= set(AD_KEYS):
+        raise ValueError(f"ad measures cannot be grouped by {sorted(set(by) - set(AD_KEYS))}")
+    if wants_sales and not set(by) <= set(sales_keys):
+        raise ValueError(f"sales measures cannot be grouped by {sorted(set(by) - set(sales_keys))}")
+    if any(n in ("previous_month_spend", "mom_spend_change") for n in names) and not {"year", "month"} <= set(by):
+        raise ValueError("previous_month_spend needs year and month in by")
+
+    def in_dates(df):
+        if date_from is not None:
+            df = df.filter(F.col("date_id") >= F.lit(date_from))
+        if date_to is not None:
+            df = df.filter(F.col("date_id") <= F.lit(date_to))
+        return df
+
+    def members(df, column, values):
+        values = _members(values)
+        return df if values is None else df.filter(F.col(column).isin(values))
+
+    def ad_rows_filtered(with_dates=True, with_region=True):
+        df = ad_rows(wh)
+        df = in_dates(df) if with_dates else df
+        df = members(members(df, "brand", brand), "status", status)
+        return members(df, "region", region) if with_region else df
+
+    parts = []
+    if wants_ads:
+        ads = ad_rows_filtered().groupBy(*by).agg(*ad_sum_columns())
+        parts.append(("ads", ads))
+    if wants_sales:
+        sales = in_dates(sales_rows(wh))
+        sales = members(sales, "sales_channel", sales_channel)
+        if filter_sales_by_brand:
+            sales = members(sales.drop("brand").withColumnRenamed("channel_brand", "brand"), "brand", brand)
+        parts.append(("sales", sales.groupBy(*by).agg(*sales_sum_columns())))
+    if by:
+        out = parts[0][1]
+        for _, other in parts[1:]:
+            out = out.join(other, by, "full_outer")
+    else:
+        spark = wh.spark
+        cols = []
+        for kind, df in parts:
+            sums = AD_SUMS if kind == "ads" else SALES_SUMS
+            packed = df.select(F.struct(*sums).alias("s")).scalar()
+            cols += [packed.getField(n).alias(n) for n in sums]
+        out = spark.range(1).select(*cols)
+    present = [n for n in list(AD_SUMS) + list(SALES_SUMS) if n in out.columns]
+    out = fill_zero(out, present)
+    if wants_ads:
+        out = out.withColumns(derived_measures())
+    if "spend_share" in names:
+        other = [k for k in by if k != "region"]
+        denom = ad_rows_filtered(with_region=False)
+        if other:
+            totals = denom.groupBy(*other).agg(F.sum("spend_inr").alias("_all_regions"))
+            out = out.join(totals, other, "left")
+            out = out.withColumn("spend_share", ratio_or_zero(F.col("total_spend"), F.col("_all_regions"))).drop("_all_regions")
+        else:
+            out = out.withColumn("spend_share", ratio_or_zero(F.col("total_spend"), denom.select(F.sum("spend_inr")).scalar()))
+    if any(n in ("previous_month_spend", "mom_spend_change") for n in names):
+        other = [k for k in by if k not in CALENDAR_KEYS]
+        earlier = ad_rows_filtered(with_dates=False).groupBy(month_start(F.col("date_id")).alias("_m"), *other).agg(
+            F.sum("spend_inr").alias("previous_month_spend")
+        ).withColumn("_m", F.add_months("_m", 1))
+        out = out.withColumn("_m", F.make_date("year", "month", F.lit(1))).join(earlier, ["_m", *other], "left").drop("_m")
+        out = out.withColumn(
+            "mom_spend_change",
+            ratio_or_null(F.col("total_spend") - F.col("previous_month_spend"), F.col("previous_month_spend")),
+        )
+    return out.select(*by, *names)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Export columns of the ad platform file, in delivery order. All of them take
@@ -78,29 +79,79 @@ def require_tables(spark: SparkSession, source_dir: str, names) -> None:
         raise FileNotFoundError("input table(s) missing: " + ", ".join(missing))
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+# Spreadsheet headers of the delivered CSV files and the column names used
+# here. Headers already in column-name form are accepted as they are.
+AD_CSV_HEADERS = {
+    "Data Source name": "data_source_name",
+    "Date": "report_date",
+    "Campaign Name": "campaign_name",
+    "Campaign Effective Status": "campaign_effective_status",
+    "Country Funnel": "country_funnel",
+    "Amount Spent (INR)": "amount_spent_inr",
+    "Impressions": "impressions",
+    "Clicks (all)": "clicks_all",
+    "Purchases": "purchases",
+    "Purchases Conversion Value (INR)": "purchases_conversion_value_inr",
+    "Reach": "reach",
+}
+SHOP_CSV_HEADERS = {
+    "Data Source name": "data_source_name",
+    "Date": "report_date",
+    "Order ID": "order_id",
+    "Sales Channel": "sales_channel",
+    "Country Funnel": "country_funnel",
+    "Total Sales (INR)": "total_sales_inr",
+    "Returns (INR)": "returns_inr",
+    "Orders": "orders",
+}
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, headers: dict) -> DataFrame:
+    """Header CSV files, every cell as text. Known spreadsheet headers are
+    renamed, absent export columns are null, and each row gets the name and
+    modification time of its file as ``export_file`` and ``loaded_at``."""
+    df = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("inferSchema", False)
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    df = df.withColumnsRenamed({h: c for h, c in headers.items() if h in df.columns})
+    meta = {
+        "export_file": F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1),
+        "loaded_at": F.col("_metadata.file_modification_time"),
+    }
+    cols = []
+    for field in schema.fields:
+        if field.name in meta:
+            cols.append(meta[field.name].cast(field.dataType).alias(field.name))
+        elif field.name in df.columns:
+            cols.append(F.col(field.name).cast("string"))
+        else:
+            cols.append(F.lit(None).cast("string").alias(field.name))
+    return df.select(*cols)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, headers: dict | None = None) -> DataFrame:
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        return _read_csv(spark, path, schema, headers or {})
     df = spark.read.parquet(path)
     wanted = [f.name for f in schema.fields if f.name in df.columns]
     return df.select(*wanted)
 
 
 def read_ad_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan an ad export (one Parquet table or a folder of CSV files)."""
-    return _read(spark, path, AD_EXPORT_SCHEMA, fmt)
+    """Scan an ad export (one Parquet table, or CSV files with spreadsheet
+    or column-name headers)."""
+    return _read(spark, path, AD_EXPORT_SCHEMA, fmt, AD_CSV_HEADERS)
 
 
 def read_shop_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a web-shop export (one Parquet table or a folder of CSV files)."""
-    return _read(spark, path, SHOP_EXPORT_SCHEMA, fmt)
+    """Scan a web-shop export (one Parquet table, or CSV files with
+    spreadsheet or column-name headers)."""
+    return _read(spark, path, SHOP_EXPORT_SCHEMA, fmt, SHOP_CSV_HEADERS)
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

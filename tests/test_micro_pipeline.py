@@ -120,3 +120,17 @@ def test_filter_pattern_ignores_ascii_case(micro):
     _, _, wh = micro
     rows = insights.filter_performance(wh, name_contains="TOF").select("campaign_name").distinct().collect()
     assert [r[0] for r in rows] == ["Tof_Broad"]
+
+
+def test_generic_measures(micro):
+    _, _, wh = micro
+    share = {r.region: r.spend_share for r in measures.measures(wh, ["total_spend", "spend_share"], ["region"], region="India").collect()}
+    assert share == {"India": pytest.approx(0.25)}
+    brand_b = measures.measures(wh, ["total_shopify_revenue"], brand="Brand B").first()
+    assert brand_b.total_shopify_revenue == 3000.0
+    brand_b_sales = measures.measures(wh, ["total_shopify_revenue"], brand="Brand B", filter_sales_by_brand=True).first()
+    assert brand_b_sales.total_shopify_revenue == 800.0
+    monthly = {r.month: r.mom_spend_change for r in measures.measures(wh, ["total_spend", "mom_spend_change"], ["year", "month"]).collect()}
+    assert monthly == {1: None, 2: 0.0, 3: 4.0}
+    with pytest.raises(ValueError):
+        measures.measures(wh, ["total_orders"], ["campaign_name"])
