@@ -113,10 +113,11 @@ def _junk(name: str) -> str:
 def metric_key_columns(raw_name: str) -> list[Column]:
     """Two comparison columns for one numeric export cell: its parsed value,
     and its raw text when it is present but does not parse. Both are null for
-    a missing cell, so missing equals missing."""
+    a missing cell, so missing equals missing. The junk test reads the
+    parsed value first, so the parse is shared with the value column."""
     e = ident(raw_name)
     value = number_sql(e)
-    junk = f"CASE WHEN NOT {missing_sql(e)} AND ({value}) IS NULL THEN {e} END"
+    junk = f"CASE WHEN ({value}) IS NULL AND NOT {missing_sql(e)} THEN {e} END"
     return [col(value).alias(_value(raw_name)), col(junk).alias(_junk(raw_name))]
 
 
@@ -147,16 +148,11 @@ class CleaningStages:
 def ad_dedup_projection(raw: DataFrame, include_reach: bool = True) -> DataFrame:
     """Comparison columns of the ad export (one or two per export column)."""
     cols: list[Column] = [
-        text_key_column("data_source_name"),
-        text_key_column("report_date"),
-        text_key_column("campaign_name"),
-        text_key_column("campaign_effective_status"),
-        text_key_column("country_funnel"),
+        text_key_column(c)
+        for c in ("data_source_name", "report_date", "campaign_name", "campaign_effective_status", "country_funnel")
     ]
-    for raw_name, _ in AD_METRICS:
+    for raw_name in [r for r, _ in AD_METRICS] + (["reach"] if include_reach else []):
         cols.extend(metric_key_columns(raw_name))
-    if include_reach:
-        cols.extend(metric_key_columns("reach"))
     return raw.select(*cols)
 
 
