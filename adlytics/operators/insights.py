@@ -17,7 +17,7 @@ from adlytics.functions.dates import month_start
 from adlytics.functions.ratios import ratio_or_null, round_half_up
 from adlytics.operators import checks, views
 from adlytics.operators.measures import monthly_spend_change
-from adlytics.operators.warehouse import Warehouse
+from adlytics.operators.warehouse import Warehouse, in_period
 
 # SQL names under which the warehouse is queryable: the five tables, the
 # views under their own names, and the names the published dashboard schema
@@ -67,22 +67,32 @@ def filter_performance(
     """Rows of the wide ad view meeting every given condition. The name test
     ignores ASCII letter case; the date range is inclusive and reaches the
     fact scan as a pushed-down filter."""
-    df = views.flexible_performance(wh)
+    ads = wh.ads()
+    if date_from is not None or date_to is not None:
+        ads = in_period(ads, date_from, date_to)
     if brand is not None:
-        df = df.filter(F.col("brand") == brand)
+        ads = ads.filter(F.col("brand") == brand)
     if region is not None:
-        df = df.filter(F.col("region") == region)
-    if date_from is not None:
-        df = df.filter(F.col("date_id") >= F.lit(date_from))
-    if date_to is not None:
-        df = df.filter(F.col("date_id") <= F.lit(date_to))
+        ads = ads.filter(F.col("region") == region)
     if name_contains is not None:
         import re
 
-        df = df.filter(F.col("campaign_name").rlike("(?i)" + re.escape(name_contains)))
+        ads = ads.filter(F.col("campaign_name").rlike("(?i)" + re.escape(name_contains)))
     if min_roas is not None:
-        df = df.filter(F.col("roas") >= F.lit(min_roas))
-    return df
+        ads = ads.filter(F.col("roas") >= F.lit(min_roas))
+    sales = wh.sales()
+    if date_from is not None or date_to is not None:
+        sales = in_period(sales, date_from, date_to)
+    sliced = Warehouse(
+        dim_date=lambda: wh.dim_date,
+        dim_campaign=lambda: wh.dim_campaign,
+        dim_channel=lambda: wh.dim_channel,
+        fact_campaign_performance=lambda: wh.fact_campaign_performance,
+        fact_sales=lambda: wh.fact_sales,
+        ad_detail=ads,
+        sales_detail=sales,
+    )
+    return views.flexible_performance(sliced)
 
 
 def historical_roas(wh: Warehouse, region: str | None = None) -> DataFrame:
@@ -252,7 +262,7 @@ def previous_quarter(as_of: dt.date) -> tuple[dt.date, dt.date]:
 
 
 def _in_period(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return df.filter(F.col("date_id").between(F.lit(start), F.lit(end)))
+    return in_period(df, start, end)
 
 
 def _best(df: DataFrame, metric: str, key: str, highest: bool) -> DataFrame:

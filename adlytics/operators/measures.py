@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adlytics.functions.dates import month_start, shift_back_one_month
 from adlytics.functions.ratios import ratio_or_null, ratio_or_zero
 from adlytics.operators.views import ad_rows, sales_rows
-from adlytics.operators.warehouse import Warehouse
+from adlytics.operators.warehouse import Warehouse, in_period
 
 # Base measures summed over ad rows: measure name -> fact column.
 AD_SUMS = {
@@ -268,11 +268,7 @@ def measures(
         raise ValueError("previous_month_spend needs year and month in by")
 
     def in_dates(df):
-        if date_from is not None:
-            df = df.filter(F.col("date_id") >= F.lit(date_from))
-        if date_to is not None:
-            df = df.filter(F.col("date_id") <= F.lit(date_to))
-        return df
+        return in_period(df, date_from, date_to)
 
     def members(df, column, values):
         values = _members(values)

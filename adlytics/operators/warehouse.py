@@ -184,6 +184,23 @@ def build_fact_sales(clean_sales: DataFrame, dim_channel: DataFrame) -> DataFram
     )
 
 
+def in_period(df: DataFrame, start, end) -> DataFrame:
+    """Rows dated in [start, end] (either bound may be None). Detail rows of
+    a stored warehouse carry their month partition column; the matching
+    month predicate is added so the scan skips whole month folders, which
+    Spark does not derive from a ``date_id`` range by itself."""
+    if start is not None:
+        df = df.filter(F.col("date_id") >= F.lit(start))
+    if end is not None:
+        df = df.filter(F.col("date_id") <= F.lit(end))
+    if MONTH_PARTITION in df.columns:
+        if start is not None:
+            df = df.filter(F.col(MONTH_PARTITION) >= F.trunc(F.lit(start), "month"))
+        if end is not None:
+            df = df.filter(F.col(MONTH_PARTITION) <= F.trunc(F.lit(end), "month"))
+    return df
+
+
 def ad_detail_from_clean(clean_ads: DataFrame) -> DataFrame:
     """Cleaned ad rows in the shape of :meth:`Warehouse.ads`."""
     return clean_ads.withColumnRenamed("date", "date_id").select(*AD_DETAIL_COLUMNS)

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.operators.warehouse import (
+    AD_DETAIL_COLUMNS,
+    SALES_DETAIL_COLUMNS,
     DIM_CAMPAIGN_COLUMNS,
     DIM_CHANNEL_COLUMNS,
     DIM_DATE_COLUMNS,
@@ -39,11 +41,16 @@ def write_table(df, path: str) -> None:
 
 
 def write_fact(df, path: str) -> None:
-    """Store a fact split by report month, date-sorted within each file."""
+    """Store a fact split by report month, date-sorted within each file.
+
+    Rows are rebalanced on the month: adaptive execution gathers each month
+    into few files but splits a month (or day) holding a large share of the
+    rows across several writer tasks, so a hot day cannot stall the write.
+    """
     (
         df.withColumn(MONTH_PARTITION, F.trunc("date_id", "month"))
-        .repartition(MONTH_PARTITION, "date_id")
-        .sortWithinPartitions("date_id")
+        .hint("rebalance", MONTH_PARTITION)
+        .sortWithinPartitions(MONTH_PARTITION, "date_id")
         .write.mode("overwrite")
         .partitionBy(MONTH_PARTITION)
         .parquet(path)
@@ -69,8 +76,16 @@ def read_warehouse(spark: SparkSession, root: str, version: str | None = None) -
     """Load the published (or a given) version of the stored warehouse,
     failing early when a table is missing."""
     version = version or current_version(spark, root)
-    frames = {}
-    for name in TABLES:
-        df = spark.read.parquet(version_path(root, version, name))
-        frames[name] = df.select(*_COLUMNS[name])
-    return Warehouse(**frames)
+    stored = {name: spark.read.parquet(version_path(root, version, name)) for name in TABLES}
+    frames = {name: df.select(*_COLUMNS[name]) for name, df in stored.items()}
+    # Detail rows keep the month partition column so date ranges can prune.
+    channel = frames["dim_channel"].withColumnRenamed("brand", "channel_brand")
+    return Warehouse(
+        **frames,
+        ad_detail=lambda: stored["fact_campaign_performance"]
+        .join(frames["dim_campaign"], "campaign_id", "inner")
+        .select(*AD_DETAIL_COLUMNS, MONTH_PARTITION),
+        sales_detail=lambda: stored["fact_sales"]
+        .join(channel, "channel_id", "inner")
+        .select(*SALES_DETAIL_COLUMNS, MONTH_PARTITION),
+    )

@@ -138,7 +138,7 @@ class IncrementalCleaner:
         files = new_raw.select("export_file", "loaded_at").distinct()
         (
             keys.withColumn("batch_id", F.lit(batch_id))
-            .repartition("date")
+            .hint("rebalance", "date")
             .write.mode("append")
             .partitionBy("batch_id", "date")
             .parquet(self.rows_path)
