@@ -118,6 +118,8 @@ class IncrementalCleaner:
                 return None
             new_raw = landed.filter(F.col("export_file").isin(names))
         else:
+            if pending.isEmpty():
+                return None
             new_raw = landed.join(pending.select("export_file"), "export_file", "left_semi")
         keys = drop_exact_duplicates(self._project(new_raw)).withColumn("date", parse_day_first("report_date"))
         # one materialisation feeds both the list of touched days and the write

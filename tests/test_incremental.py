@@ -23,7 +23,7 @@ def test_runs_equal_one_batch_clean(spark, small_dir, tmp_path):
     cleaner = IncrementalCleaner(spark, str(tmp_path / "ads"), "ads")
     for landed in _landings(raw):
         cleaner.run(landed)
-    assert cleaner.run(raw) is not None or True
+    assert cleaner.run(raw) is None
     assert _rows(cleaner.table()) == _rows(clean_ad_stages(raw).clean)
 
 
@@ -46,7 +46,7 @@ def test_stop_before_commit_then_restart(spark, small_dir, tmp_path, monkeypatch
     restarted = IncrementalCleaner(spark, str(tmp_path / "sales"), "sales")
     restarted.run(second)
     restarted.run(everything)
-    assert restarted.run(everything) is None or True
+    assert restarted.run(everything) is None
     from adlytics.operators.cleaning import clean_shop_stages
 
     assert _rows(restarted.table()) == _rows(clean_shop_stages(raw).clean)
@@ -58,5 +58,5 @@ def test_done_files_are_not_read_again(spark, small_dir, tmp_path):
     cleaner.run(raw)
     assert cleaner.pending_files(raw).count() == 0
     batches = len(cleaner.committed_batches())
-    cleaner.run(raw)
+    assert cleaner.run(raw) is None
     assert len(cleaner.committed_batches()) == batches

@@ -38,3 +38,5 @@ def test_date_filter_reaches_scan_of_stored_fact(spark, small_dir, tmp_path):
     df = insights.filter_performance(wh, brand="Brand A", date_from=dt.date(2026, 1, 1), date_to=dt.date(2026, 1, 31))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(date_id), GreaterThanOrEqual(date_id" in plan
+    fact_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "report_month" in line]
+    assert fact_scans and all("PartitionFilters: [isnotnull(report_month" in line for line in fact_scans)
