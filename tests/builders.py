@@ -21,9 +21,9 @@ def shop_rows(spark, rows, export_file="shop_1.csv", loaded_at=LOADED):
     return spark.createDataFrame(full, SHOP_EXPORT_SCHEMA)
 
 
-# The worked example: ten ad rows and six sales rows with every kind of
-# fault (repeats, a value-equal repeat, padding, case, junk, negatives,
-# missing cells, an impossible and a missing date).
+# The worked example, made up for the tests: ten ad rows and six sales rows
+# with every kind of fault (repeats, a value-equal repeat, padding, case,
+# junk, negatives, missing cells, an impossible and a missing date).
 MICRO_ADS = [
     ("brand a", "01-01-2026", "tof_broad", "ACTIVE", "india", "100", "1000", "50", "5", "400"),
     ("brand a", "01-01-2026", "tof_broad", "ACTIVE", "india", "100.0", "1000", "50", "5", "400"),
