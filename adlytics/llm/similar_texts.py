@@ -50,7 +50,8 @@ def verified_links(groups: DataFrame, texts: DataFrame, on: list[str], percent:
     """
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     dealt = (
-        groups.join(groups.groupBy("component").agg(blocks.alias("blocks")), "component").join(texts, on)
+        groups.join(groups.groupBy("component").agg(blocks.alias("blocks")), "component")
+        .hint("merge").join(texts, on)  # groups grow with the corpus: no side is broadcast, at any size
         .withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select(
