@@ -25,11 +25,12 @@ def number_sql(e: str) -> str:
     sign, point and exponent marker, or spelling an infinity, are cast; the
     cast then rejects malformed ones such as ``1.2.3``. Infinities are
     repaired later, after ratios are computed. No regular expression runs,
-    since this is evaluated on every raw row before the dedup shuffle.
+    since this is evaluated on every raw row before the dedup shuffle. Adding 0
+    turns -0 into 0, so that both compare equal everywhere.
     """
     s = strip_sql(e)
     plain = f"translate(lower({s}), {literal(_NUMBER_CHARS)}, '') IN {in_list(_INFINITIES)}"
-    return f"CASE WHEN NOT {missing_sql(e)} AND {plain} AND {s} <> '' THEN try_cast({s} AS DOUBLE) END"
+    return f"CASE WHEN NOT {missing_sql(e)} AND {plain} AND {s} <> '' THEN try_cast({s} AS DOUBLE) + 0.0D END"
 
 
 def parse_number(name: str) -> Column:

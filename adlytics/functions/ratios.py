@@ -30,6 +30,7 @@ def round_half_up(c: Column, digits: int) -> Column:
     """Round half away from zero to ``digits`` decimals, as a double.
 
     The value goes through an exact decimal first, so that a double such as
-    1.005 rounds the way its shortest printed form suggests.
+    1.005 rounds the way its shortest printed form suggests. A value too large
+    for that has no such decimals and stays as it is.
     """
-    return F.round(c.cast("decimal(38,10)"), digits).cast("double")
+    return F.coalesce(F.round(c.try_cast("decimal(38,10)"), digits).cast("double"), c.cast("double"))

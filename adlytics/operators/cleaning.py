@@ -30,7 +30,6 @@ from adlytics.functions.dates import parse_day_first
 from adlytics.functions.numbers import decimal_identity_sql, finite_or_zero, integer_text_sql, number_sql
 from adlytics.functions.sqltext import col, ident
 from adlytics.functions.ratios import positive_ratio_or_zero
-from adlytics.sources.exports import AD_EXPORT_COLUMNS, SHOP_EXPORT_COLUMNS
 from adlytics.functions.text import UNKNOWN, clean_labels, missing_sql, missing_to_null, strip_sql
 
 # Ad export metric columns and their cleaned names, in output order.
@@ -156,32 +155,11 @@ def ad_dedup_projection(raw: DataFrame, include_reach: bool = True) -> DataFrame
     return raw.select(*cols)
 
 
-def spread_scan(raw: DataFrame, columns) -> DataFrame:
-    """Spread an export that arrives in fewer scan partitions than the
-    session has cores (a few large files, or one with few row groups), so
-    that parsing before the dedup shuffle is not left to one or two tasks.
-
-    Rows are hash-partitioned on the raw export ``columns``: deterministic
-    under task retries (round-robin would need a sort first), and identical
-    raw rows meet in one partition, where the partial dedup removes them.
-    Exports landed as many files keep their scan partitioning.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores, *columns)
-    return raw
-
-
 def drop_exact_duplicates(keys: DataFrame) -> DataFrame:
     """One row per distinct comparison row."""
     return keys.distinct()
 
 
-def with_report_date(df: DataFrame, raw_date: str = "report_date") -> DataFrame:
-    """Parse the day-first report date into ``date`` and keep dated rows."""
-    return df.withColumn("date", parse_day_first(F.col(raw_date))).filter(F.col("date").isNotNull())
-
-
 def ad_metric_repairs(df: DataFrame) -> DataFrame:
     """Cleaned labels, repaired metrics (infinities still present) and the
     corrected-input flag of dated ad comparison rows."""
@@ -258,7 +236,7 @@ def ads_from_dated(dated: DataFrame) -> DataFrame:
 
 def clean_ad_stages(raw: DataFrame, materialize: bool = False) -> CleaningStages:
     """All cleaning stages of an ad export."""
-    dedup, dated = _dedup_stage(ad_dedup_projection(spread_scan(raw, AD_EXPORT_COLUMNS)), materialize)
+    dedup, dated = _dedup_stage(ad_dedup_projection(raw), materialize)
     return CleaningStages(raw, dedup, dated, ads_from_dated(dated))
 
 
@@ -326,7 +304,7 @@ def shop_repairs(df: DataFrame) -> DataFrame:
 
 def clean_shop_stages(raw: DataFrame, materialize: bool = False) -> CleaningStages:
     """All cleaning stages of a shop export."""
-    dedup, dated = _dedup_stage(shop_dedup_projection(spread_scan(raw, SHOP_EXPORT_COLUMNS)), materialize)
+    dedup, dated = _dedup_stage(shop_dedup_projection(raw), materialize)
     return CleaningStages(raw, dedup, dated, sales_from_dated(dated))
 
 

@@ -121,7 +121,7 @@ def historical_roas(wh: Warehouse, region: str | None = None) -> DataFrame:
 
 def list_brands(wh: Warehouse) -> DataFrame:
     """Brands with ad rows, numbered in code-point order."""
-    brands = wh.dim_campaign.select("brand").distinct()
+    brands = wh.ads().select("brand").distinct()
     return brands.select(F.row_number().over(Window.orderBy("brand")).cast("int").alias("position"), "brand")
 
 
@@ -152,6 +152,20 @@ def _alert_rows(wh: Warehouse) -> DataFrame:
     )
 
 
+def _offered(rows: DataFrame) -> DataFrame:
+    """Each flagged row once per ``flag_type`` and ``brand_filter`` it satisfies."""
+    kinds = F.array(
+        *[
+            F.when(F.col(flags[0]) == 1 if len(flags) == 1 else F.lit(True), F.lit(kind))
+            for kind, flags in FLAG_KINDS.items()
+        ]
+    )
+    return (
+        rows.withColumn("flag_type", F.explode(F.array_compact(kinds)))
+        .withColumn("brand_filter", F.explode(F.array(F.col("brand"), F.lit(ALL_BRANDS))))
+    )
+
+
 def alert_order() -> list:
     """Highest rounded spend first, then date, name, region, CPC and ROAS."""
     return [F.desc("spend_inr"), F.asc("date_id"), F.asc("campaign_name"), F.asc("region"), F.asc("cpc_inr"), F.asc("roas")]
@@ -172,6 +186,14 @@ def anomaly_alerts(wh: Warehouse, kind: str, brand: str | None = None, limit: in
     return rows.limit(limit) if limit is not None else rows
 
 
+def anomaly_alerts_of_month(wh: Warehouse, requests: DataFrame, month: dt.date) -> DataFrame:
+    """All flagged rows of the calendar month of ``month`` that match each saved
+    request. Requests are few and flagged rows rare, so each row is offered to
+    its selectors and joined with the requests by them."""
+    rows = _offered(_alert_rows(wh).filter(F.trunc("date_id", "month") == F.lit(month.replace(day=1))))
+    return requests.join(rows, ["flag_type", "brand_filter"]).select("request_id", *ALERT_COLUMNS)
+
+
 def anomaly_alerts_for_requests(wh: Warehouse, requests: DataFrame, limit: int = ALERT_LIMIT) -> DataFrame:
     """The top ``limit`` alert rows for every saved request.
 
@@ -181,17 +203,7 @@ def anomaly_alerts_for_requests(wh: Warehouse, requests: DataFrame, limit: int =
     (each task pre-selects its own best rows before the shuffle), and
     requests pick up their selector's rows by an equi-join.
     """
-    rows = _alert_rows(wh)
-    kinds = F.array(
-        *[
-            F.when(F.col(flags[0]) == 1 if len(flags) == 1 else F.lit(True), F.lit(kind))
-            for kind, flags in FLAG_KINDS.items()
-        ]
-    )
-    offered = (
-        rows.withColumn("flag_type", F.explode(F.array_compact(kinds)))
-        .withColumn("brand_filter", F.explode(F.array(F.col("brand"), F.lit(ALL_BRANDS))))
-    )
+    offered = _offered(_alert_rows(wh))
     selectors = requests.select("flag_type", "brand_filter").distinct()
     wanted = offered.join(selectors, ["flag_type", "brand_filter"], "left_semi")
     order = Window.partitionBy("flag_type", "brand_filter").orderBy(*alert_order())

@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlytics.sources.storage import checkpointed
+
 
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1, 2, 3, ... following ``order_cols`` ascending.
 
-    The sort key must be unique per row (dimension members are). The
-    partition a row lands in depends only on its key and the range bounds of
-    one exchange, which both branches below share, so the numbering is stable
-    under task retries.
+    The sort key must be unique per row (dimension members are). The ranges are
+    stored once, since sampling may draw other bounds each time they are computed.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = checkpointed(ranged)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     )

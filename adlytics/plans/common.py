@@ -21,21 +21,22 @@ class Pipeline:
     warehouse: Warehouse
 
 
-def pipeline(spark: SparkSession, source_dir: str, materialize: bool = False) -> Pipeline:
+def pipeline(spark: SparkSession, source_dir: str, materialize: bool | str = False) -> Pipeline:
     """Cleaning and warehouse of the exports in ``source_dir``.
 
     Lazy by default, for jobs that read the cleaned rows once. Jobs that
     read them several times (audits, checks, multi-part summaries) pass
     ``materialize=True``: the deduplicated rows of each export are then
     checkpointed once in the shared work folder and every later pass starts
-    there.
+    there. Jobs that need the outlier flags of ad rows pass ``"ads"``, since the
+    flags take a second pass over that export alone.
     """
-    ads = clean_ad_stages(ad_export(spark, source_dir), materialize)
-    sales = clean_shop_stages(shop_export(spark, source_dir), materialize)
+    ads = clean_ad_stages(ad_export(spark, source_dir), materialize in (True, "ads"))
+    sales = clean_shop_stages(shop_export(spark, source_dir), materialize is True)
     return Pipeline(ads, sales, build_warehouse(ads.clean, sales.clean))
 
 
-def warehouse(spark: SparkSession, source_dir: str, materialize: bool = False) -> Warehouse:
+def warehouse(spark: SparkSession, source_dir: str, materialize: bool | str = False) -> Warehouse:
     """Warehouse of the exports in ``source_dir`` (see :func:`pipeline`)."""
     return pipeline(spark, source_dir, materialize).warehouse
 

@@ -59,17 +59,17 @@ def list_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top flagged ad rows for every saved alert request."""
-    return insights.anomaly_alerts_for_requests(warehouse(spark, source_dir), request_table(spark, source_dir, "alert_requests"))
+    return insights.anomaly_alerts_for_requests(warehouse(spark, source_dir, "ads"), request_table(spark, source_dir, "alert_requests"))
 
 
 def anomaly_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged rows and spend per brand and region, ranked."""
-    return insights.anomaly_digest(warehouse(spark, source_dir))
+    return insights.anomaly_digest(warehouse(spark, source_dir, "ads"))
 
 
 def flagged_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaigns with flagged rows, with counts."""
-    return insights.flagged_campaigns(warehouse(spark, source_dir))
+    return insights.flagged_campaigns(warehouse(spark, source_dir, "ads"))
 
 
 def worst_cpc_campaign(spark: SparkSession, source_dir: str, year: int = 2026, month: int = 1) -> DataFrame:
@@ -145,3 +145,23 @@ def campaign_detail_by_brand(spark: SparkSession, source_dir: str, name: str = A
     """One campaign name's spend, value and ROAS by brand and region (the
     follow-up when the same name runs under several brands)."""
     return insights.campaign_detail(warehouse(spark, source_dir), name, ("brand", "region"))
+
+
+def anomaly_alerts_by_month(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """For the monthly review: all flagged ad rows of one month per saved request."""
+    requests = request_table(spark, source_dir, "alert_requests")
+    return insights.anomaly_alerts_of_month(warehouse(spark, source_dir, "ads"), requests, month)
+
+
+def filter_performance_by_region(
+    spark: SparkSession,
+    source_dir: str,
+    brand: str = "Brand A",
+    date_from: dt.date = dt.date(2026, 1, 1),
+    date_to: dt.date = dt.date(2026, 1, 31),
+    region: str = "India",
+    min_roas: float = 1.0,
+) -> DataFrame:
+    """The wide ad view for one brand, region and period from a least ROAS on."""
+    sliced = warehouse(spark, source_dir, "ads")
+    return insights.filter_performance(sliced, brand, date_from, date_to, min_roas=min_roas, region=region)

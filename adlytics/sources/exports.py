@@ -8,12 +8,12 @@ that no type inference runs over the data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlytics.sources.storage import path_exists
+
 # Export columns of the ad platform file, in delivery order. All of them take
 # part in deduplication; ``reach`` is not used by any report.
 AD_EXPORT_COLUMNS = (
@@ -42,6 +42,9 @@ SHOP_EXPORT_COLUMNS = (
     "orders",
 )
 
+# Export columns that no report uses; files may lack them.
+OPTIONAL_COLUMNS = ("reach",)
+
 # Columns added when a file lands: its name and load time.
 LANDING_COLUMNS = ("export_file", "loaded_at")
 
@@ -64,17 +67,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 def require_tables(spark: SparkSession, source_dir: str, names) -> None:
     """Fail early, naming the table, when an input table is absent."""
-    missing = []
-    for name in names:
-        path = table_path(source_dir, name)
-        if "://" not in path and not path.startswith("file:"):
-            if not os.path.exists(path):
-                missing.append(path)
-            continue
-        try:
-            spark.read.parquet(path).schema
-        except Exception:
-            missing.append(path)
+    paths = [table_path(source_dir, name) for name in names]
+    missing = [path for path in paths if not path_exists(spark, path)]
     if missing:
         raise FileNotFoundError("input table(s) missing: " + ", ".join(missing))
 
@@ -108,12 +102,15 @@ SHOP_CSV_HEADERS = {
 
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType, headers: dict) -> DataFrame:
     """Header CSV files, every cell as text. Known spreadsheet headers are
-    renamed, absent export columns are null, and each row gets the name and
-    modification time of its file as ``export_file`` and ``loaded_at``."""
+    renamed, and each row gets the name and modification time of its file as
+    ``export_file`` and ``loaded_at``. A missing export column that
+    reports use raises, as does a
+    file whose columns are in another order than the first one's."""
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("enforceSchema", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -123,6 +120,9 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType, headers: dic
         "export_file": F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1),
         "loaded_at": F.col("_metadata.file_modification_time"),
     }
+    absent = [f.name for f in schema.fields if f.name not in (*meta, *df.columns, *OPTIONAL_COLUMNS)]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     cols = []
     for field in schema.fields:
         if field.name in meta:

@@ -32,6 +32,13 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file system that ``path`` belongs to has it. A failed look-up
+    raises; it never counts as absence."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the work folder for one run."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -9,8 +9,11 @@ row groups too.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlytics.operators.warehouse import (
     AD_DETAIL_COLUMNS,
@@ -60,14 +63,17 @@ def write_fact(df, path: str) -> None:
 def write_warehouse(wh: Warehouse, root: str) -> str:
     """Write all five tables as a new version under ``root`` and publish it.
     Returns the version id."""
-    version = new_version_id()
+    version, schemas = new_version_id(), []
     for name in TABLES:
         path = version_path(root, version, name)
         df = wh.table(name)
+        schemas.append((name, df.schema.json()))
         if name.startswith("fact_"):
             write_fact(df, path)
         else:
             write_table(df, path)
+    # a table without rows may have no file to read its columns from
+    wh.spark.createDataFrame(schemas, "name string, fields string").coalesce(1).write.parquet(version_path(root, version, "_schemas"))
     publish_version(wh.spark, root, version)
     return version
 
@@ -76,7 +82,11 @@ def read_warehouse(spark: SparkSession, root: str, version: str | None = None) -
     """Load the published (or a given) version of the stored warehouse,
     failing early when a table is missing."""
     version = version or current_version(spark, root)
-    stored = {name: spark.read.parquet(version_path(root, version, name)) for name in TABLES}
+    schemas = {r.name: T.StructType.fromJson(json.loads(r.fields)) for r in spark.read.parquet(version_path(root, version, "_schemas")).collect()}
+    for name in schemas:
+        if name.startswith("fact_"):
+            schemas[name] = schemas[name].add(MONTH_PARTITION, T.DateType())
+    stored = {name: spark.read.schema(schemas[name]).parquet(version_path(root, version, name)) for name in TABLES}
     frames = {name: df.select(*_COLUMNS[name]) for name, df in stored.items()}
     # Detail rows keep the month partition column so date ranges can prune.
     channel = frames["dim_channel"].withColumnRenamed("brand", "channel_brand")

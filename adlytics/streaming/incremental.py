@@ -23,7 +23,6 @@ Layout under ``state_dir``: ``rows/batch_id=<n>/date=<d>/`` and ``ledger/``.
 
 from __future__ import annotations
 
-import os
 import time
 from functools import reduce
 
@@ -38,7 +37,7 @@ from adlytics.operators.cleaning import (
     shop_dedup_projection,
 )
 from adlytics.functions.dates import parse_day_first
-from adlytics.sources.storage import checkpointed
+from adlytics.sources.storage import checkpointed, path_exists
 
 _KINDS = {
     "ads": (ad_dedup_projection, ads_from_dated),
@@ -46,16 +45,6 @@ _KINDS = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 class IncrementalCleaner:
     """Keeps one cleaned table (``kind`` 'ads' or 'sales') current as export
     files land."""
@@ -78,7 +67,7 @@ class IncrementalCleaner:
 
     def ledger(self) -> DataFrame | None:
         """Committed files: export_file, loaded_at, batch_id, committed_at."""
-        if not _exists(self.spark, self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return None
         return self.spark.read.parquet(self.ledger_path)
 
@@ -92,7 +81,7 @@ class IncrementalCleaner:
     def stored_rows(self) -> DataFrame | None:
         """Comparison rows of all committed batches (``date`` included)."""
         batches = self.committed_batches()
-        if not batches or not _exists(self.spark, self.rows_path):
+        if not batches or not path_exists(self.spark, self.rows_path):
             return None
         rows = self.spark.read.parquet(self.rows_path)
         return rows.filter(F.col("batch_id").isin(batches)).drop("batch_id")
