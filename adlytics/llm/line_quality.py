@@ -110,4 +110,5 @@ def with_quality_rules(documents: DataFrame, max_share: float = MAX_SHARE, max_d
     same = (F.coalesce(documents["source"], F.lit("")) == kept["_host"]) & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == kept["_version"])
     left = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~x.rlike(NOT_SPACE) | ~F.array_contains("_removed", _line_hash(x))), "\n")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left)
-    return documents.join(kept, same).withColumn("text", text).select(*documents.columns)
+    # what is kept grows with the corpus, so it is never broadcast
+    return documents.join(kept.hint("merge"), same).withColumn("text", text).select(*documents.columns)

@@ -64,7 +64,8 @@ def without_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     the one with the smallest doc_id. Of rows that repeat a doc_id one stays;
     rows without a doc_id all stay."""
     kept = near_copies(documents, percent).where("kept").select("doc_id")
-    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # the join leaves rows of a doc_id together, and no side is small enough to broadcast
+    named = documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(documents.where("doc_id is null"))
 
 
