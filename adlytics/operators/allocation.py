@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlytics.functions.dates import month_start
 from adlytics.operators.insights import historical_roas
 from adlytics.operators.warehouse import Warehouse
 
@@ -79,3 +80,29 @@ def allocate_requests(wh: Warehouse, requests: DataFrame) -> DataFrame:
     cand = requests.select("request_id", "budget_inr", "region_filter").join(offered, "region_filter", "inner")
     out = split_budget(cand, "request_id", "budget_inr")
     return out.select("request_id", "brand", "region", "historical_roas", "amount_inr", "allocation_pct", "reason")
+
+
+def budget_backtest(wh: Warehouse) -> DataFrame:
+    """Splits each past month's spend by the results of all earlier months.
+
+    One row per month and brand-region pair with spend in that month and before
+    it. A pair's weight is its earlier ROAS, or 0 if it returned less than was
+    spent; the month's spend over these pairs is split by weight (all 0 without
+    any weight). The value assumes that each pair returns as much per rupee as it
+    did. Windows run over one row per month and pair.
+    """
+    pair = ["brand", "region"]
+    monthly = wh.ads().groupBy(month_start(F.col("date_id")).alias("m"), *pair).agg(
+        F.sum("spend_inr").alias("actual_spend_inr"), F.sum("conversion_value_inr").alias("actual_value_inr")
+    )
+    earlier = Window.partitionBy(*pair).orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    known = monthly.withColumns({"_spend": F.sum("actual_spend_inr").over(earlier), "_value": F.sum("actual_value_inr").over(earlier)})
+    known = known.where("actual_spend_inr > 0 and _spend > 0").withColumn("past_roas", F.col("_value") / F.col("_spend"))
+    month = Window.partitionBy("m")
+    weight = F.when(F.col("past_roas") >= 1, F.col("past_roas")).otherwise(0.0)
+    split = known.withColumn("_weight", weight).withColumns({"_weights": F.sum("_weight").over(month), "_budget": F.sum("actual_spend_inr").over(month)})
+    suggested = F.when(F.col("_weights") > 0, F.col("_budget") * F.col("_weight") / F.col("_weights")).otherwise(0.0)
+    return split.withColumn("suggested_spend_inr", suggested).select(
+        F.year("m").alias("year"), F.month("m").alias("month"), *pair, "actual_spend_inr", "actual_value_inr", "past_roas", "suggested_spend_inr",
+        (F.col("suggested_spend_inr") * F.col("actual_value_inr") / F.col("actual_spend_inr")).alias("expected_value_inr"),
+    )

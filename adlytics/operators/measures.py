@@ -127,6 +127,14 @@ def _in_range(date_col: Column, lo: Column, hi: Column) -> Column:
     return (lo.isNull() | (date_col >= lo)) & (hi.isNull() | (date_col <= hi))
 
 
+def _selected(daily: DataFrame, settings: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
+    """The rows of ``daily`` that each setting selects by its ``date_from``,
+    ``date_to`` and ``sel_`` columns of ``attrs`` (null selects all)."""
+    expanded = _expand_wildcards(daily, attrs)
+    cond = reduce(lambda a, b: a & b, [expanded[f"sel_{a}"].eqNullSafe(settings[f"sel_{a}"]) for a in attrs])
+    return expanded.join(settings, cond).filter(_in_range(F.col("date_id"), F.col("date_from"), F.col("date_to")))
+
+
 def measures_by_slicer(wh: Warehouse, slicers: DataFrame) -> DataFrame:
     """The base measures under each saved filter setting.
 
@@ -145,23 +153,46 @@ def measures_by_slicer(wh: Warehouse, slicers: DataFrame) -> DataFrame:
     ad_daily = wh.ads().groupBy("date_id", *_AD_SLICES).agg(*ad_sum_columns())
     sales_daily = wh.sales().groupBy("date_id", *_SALES_SLICES).agg(*sales_sum_columns())
 
-    def matched(daily, attrs, sums):
-        expanded = _expand_wildcards(daily, attrs)
-        cond = reduce(
-            lambda a, b: a & b,
-            [expanded[f"sel_{a}"].eqNullSafe(s[f"sel_{a}"]) for a in attrs],
-        )
-        joined = expanded.join(s.select("slicer_id", "date_from", "date_to", *[f"sel_{a}" for a in attrs]), cond, "inner")
-        joined = joined.filter(_in_range(F.col("date_id"), F.col("date_from"), F.col("date_to")))
-        return joined.groupBy("slicer_id").agg(*[F.sum(n).alias(n) for n in sums])
-
-    ads = matched(ad_daily, _AD_SLICES, AD_SUMS)
-    sales = matched(sales_daily, _SALES_SLICES, SALES_SUMS)
+    ads = _selected(ad_daily, s, _AD_SLICES).groupBy("slicer_id").agg(*[F.sum(n).alias(n) for n in AD_SUMS])
+    sales = _selected(sales_daily, s, _SALES_SLICES).groupBy("slicer_id").agg(*[F.sum(n).alias(n) for n in SALES_SUMS])
     out = slicers.select("slicer_id").join(ads, "slicer_id", "left").join(sales, "slicer_id", "left")
     out = fill_zero(out, list(AD_SUMS) + list(SALES_SUMS))
     return out.withColumns(derived_measures()).select("slicer_id", *BASE_MEASURES)
 
 
+def spend_measures_by_slicer(wh: Warehouse, slicers: DataFrame) -> DataFrame:
+    """Spend, regional spend share and change from the month before under each
+    saved filter setting.
+
+    The share is of what the setting would select in all regions, 0 if that is 0.
+    The month before runs from the first to the last day of the date dimension in
+    the setting's range, both moved back one calendar month; its spend is null
+    when there is no such day or no ad row. The sales channel has no effect.
+    """
+    days = wh.dim_date.agg(F.collect_set("date_id")).scalar()  # one entry per calendar day
+    s = slicers.withColumn("days", days)
+    s = s.withColumn("days", F.filter("days", lambda d: _in_range(d, F.col("date_from"), F.col("date_to"))))
+
+    def selection(kind: str, start: Column, end: Column, region: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), start.alias("date_from"), end.alias("date_to"), region.alias("sel_region"))
+
+    own, start, end = F.col("region"), F.col("date_from"), F.col("date_to")
+    before = [shift_back_one_month(x) for x in (F.array_min("days"), F.array_max("days"))]
+    selections = F.array(
+        selection("own", start, end, own), selection("all_regions", start, end, F.lit(None).cast("string")), selection("before", *before, own)
+    )
+    s = s.select("slicer_id", F.col("brand").alias("sel_brand"), F.col("status").alias("sel_status"), F.inline(selections))
+    s = s.where("kind <> 'before' or date_from is not null")
+    daily = wh.ads().groupBy("date_id", *_AD_SLICES).agg(F.sum("spend_inr").alias("spend"))
+    sums = _selected(daily, s, _AD_SLICES).groupBy("slicer_id").pivot("kind", ["own", "all_regions", "before"]).agg(F.sum("spend"))
+    out = fill_zero(slicers.select("slicer_id").join(sums, "slicer_id", "left"), ["own", "all_regions"])
+    own, before = F.col("own"), F.col("before")
+    return out.select(
+        "slicer_id", own.alias("total_spend"), ratio_or_zero(own, F.col("all_regions")).alias("spend_share"),
+        before.alias("previous_month_spend"), ratio_or_null(own - before, before).alias("mom_spend_change"),
+    )
+
+
 def monthly_spend_change(ads: DataFrame) -> DataFrame:
     """Spend per calendar month with the previous calendar month's spend
     (null when that month has no ad rows) and the relative change (null when

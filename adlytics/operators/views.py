@@ -9,7 +9,8 @@ brand's sales. ``spend_vs_sales`` is the corrected comparison that counts
 each sale once.
 
 Store sales are always aggregated to (date, brand) before they meet the ad
-rows, so the fan-out join's build side is bounded by days x brands.
+rows, so the fan-out join's build side is bounded by days x brands. The monthly
+views also sum the ad rows per day first, so no ad row is shuffled for that join.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlytics.functions.dates import calendar_columns
+from adlytics.functions.dates import calendar_columns, month_start
 from adlytics.functions.ratios import ratio_or_null, round_half_up
 from adlytics.operators.warehouse import Warehouse
 
@@ -83,7 +84,7 @@ def sales_by_brand_day(wh: Warehouse) -> DataFrame:
 
 
 def _with_brand_day_sales(rows: DataFrame, wh: Warehouse) -> DataFrame:
-    """Attach the (date, brand) store totals to every ad row (the fan-out)."""
+    """Attach the (date, brand) store totals to every row."""
     daily = sales_by_brand_day(wh).select(
         "date_id",
         "brand",
@@ -96,22 +97,49 @@ def _with_brand_day_sales(rows: DataFrame, wh: Warehouse) -> DataFrame:
     return rows.join(daily, ["date_id", "brand"], "left")
 
 
-def _fanned_sales_sums(names: tuple[str, str, str, str]) -> list[Column]:
+def _daily_totals(wh: Warehouse, purchases_name: str, count_campaigns: bool = False) -> DataFrame:
+    """Ad totals and number of ad rows per day, brand and region.
+
+    With ``count_campaigns``, the same pass over the ad rows also groups them by
+    month and campaign name; a month's names are then counted in one further row
+    per brand and region, whose ``date_id`` is null and whose totals do not count.
+    """
+    keys = ["report_month", "brand", "region", "date_id"]
+    rows = wh.ads().withColumn("report_month", month_start(F.col("date_id")))
+    totals = [*ad_totals(purchases_name), F.count("*").alias("ad_rows")]
+    if not count_campaigns:
+        return rows.groupBy(*keys).agg(*totals)
+    both = rows.groupingSets([keys, [*keys[:3], "campaign_name"]], *keys, "campaign_name").agg(*totals)
+    names = [c for c in both.columns if c not in (*keys, "campaign_name")]
+    return both.groupBy(*keys).agg(
+        *[F.sum(F.when(F.col("date_id").isNotNull(), F.col(c))).alias(c) for c in names], F.count("campaign_name").alias("active_campaigns")
+    )
+
+
+def _monthly(daily: DataFrame, wh: Warehouse, store_names: tuple[str, str, str, str]) -> DataFrame:
+    """Sums of ``daily`` per month, brand and region, with the store totals
+    counted once per ad row of their brand and day (the fan-out)."""
+    sums = [c for c in daily.columns if c not in ("report_month", "brand", "region", "date_id", "ad_rows")]
     sources = ("shopify_sales_inr", "shopify_returns_inr", "shopify_net_revenue_inr", "shopify_orders")
-    return [F.coalesce(F.sum(src), F.lit(0.0)).alias(dst) for src, dst in zip(sources, names)]
+    out = _with_brand_day_sales(daily, wh).groupBy("report_month", "brand", "region").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        *[F.coalesce(F.sum(F.col(c) * F.col("ad_rows")), F.lit(0.0)).alias(name) for c, name in zip(sources, store_names)],
+    )
+    calendar = calendar_columns(F.col("report_month"))
+    return out.withColumns({c: calendar[c] for c in ("year", "quarter", "month", "month_name")})
 
 
 def monthly_performance(wh: Warehouse) -> DataFrame:
     """Monthly ad totals, ratios and (fanned-out) store sales by brand and
     region."""
-    rows = _with_brand_day_sales(ad_rows(wh), wh)
-    out = rows.groupBy("year", "quarter", "month", "month_name", "brand", "region").agg(
-        *ad_totals("total_ad_purchases"),
-        *_fanned_sales_sums(
-            ("total_shopify_revenue_inr", "total_returns_inr", "total_net_revenue_inr", "total_shopify_orders")
-        ),
+    store = ("total_shopify_revenue_inr", "total_returns_inr", "total_net_revenue_inr", "total_shopify_orders")
+    out = _monthly(_daily_totals(wh, "total_ad_purchases"), wh, store)
+    ratio_cols = view_ratios()
+    return out.withColumns(ratio_cols).select(
+        "year", "quarter", "month", "month_name", "brand", "region",
+        "total_spend_inr", "total_impressions", "total_clicks", "total_ad_purchases", "total_conversion_value_inr",
+        *store, *ratio_cols,
     )
-    return out.withColumns(view_ratios())
 
 
 def campaign_performance(wh: Warehouse) -> DataFrame:
@@ -180,20 +208,13 @@ def flexible_performance(wh: Warehouse) -> DataFrame:
 def kpi_summary(wh: Warehouse) -> DataFrame:
     """Monthly KPI table by brand and region: distinct campaign names of any
     status, ad totals, ratios and fanned-out store sums."""
-    rows = _with_brand_day_sales(ad_rows(wh), wh)
-    out = rows.groupBy("brand", "region", "year", "quarter", "month", "month_name").agg(
-        F.countDistinct("campaign_name").alias("active_campaigns"),
-        *ad_totals(),
-        *_fanned_sales_sums(
-            ("shopify_revenue_inr", "shopify_returns_inr", "shopify_net_revenue_inr", "shopify_total_orders")
-        ),
-    )
+    store = ("shopify_revenue_inr", "shopify_returns_inr", "shopify_net_revenue_inr", "shopify_total_orders")
+    out = _monthly(_daily_totals(wh, "total_purchases", count_campaigns=True), wh, store)
     ratio_cols = view_ratios()
     return out.withColumns(ratio_cols).select(
         "brand", "region", "year", "quarter", "month", "month_name", "active_campaigns",
         "total_spend_inr", "total_impressions", "total_clicks", "total_purchases", "total_conversion_value_inr",
-        *ratio_cols.keys(),
-        "shopify_revenue_inr", "shopify_returns_inr", "shopify_net_revenue_inr", "shopify_total_orders",
+        *ratio_cols, *store,
     )
 
 

@@ -52,6 +52,11 @@ def allocate_budget(spark: SparkSession, source_dir: str) -> DataFrame:
     return allocation.allocate_requests(warehouse(spark, source_dir), request_table(spark, source_dir, "budget_requests"))
 
 
+def budget_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What past months' spend would have returned, split by earlier results."""
+    return allocation.budget_backtest(warehouse(spark, source_dir))
+
+
 def list_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Brands with ad rows, in code-point order."""
     return insights.list_brands(warehouse(spark, source_dir))

@@ -18,6 +18,11 @@ def measures_by_slicer(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.measures_by_slicer(warehouse(spark, source_dir), request_table(spark, source_dir, "slicer_states"))
 
 
+def spend_measures_by_slicer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend, regional share and monthly change under each saved filter setting."""
+    return measures.spend_measures_by_slicer(warehouse(spark, source_dir), request_table(spark, source_dir, "slicer_states"))
+
+
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row executive summary with the month-earlier spend change."""
     return measures.executive_kpis(warehouse(spark, source_dir, materialize=True))

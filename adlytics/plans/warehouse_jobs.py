@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adlytics.operators import checks, views
 from adlytics.plans.common import default_output_root, pipeline, warehouse
 from adlytics.sources.exports import require_tables
-from adlytics.sources.warehouse_store import read_warehouse, write_warehouse
+from adlytics.sources.storage import new_run_dir
+from adlytics.sources.warehouse_store import read_warehouse, stored_fact, write_warehouse
 from adlytics.operators.quality import quality_report as _quality
 
 
@@ -27,13 +28,16 @@ def dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ad fact: one row per cleaned ad row, keyed to date and campaign."""
-    return warehouse(spark, source_dir).fact_campaign_performance
+    """Ad fact: one row per cleaned ad row, keyed to date and campaign, stored
+    by report month."""
+    fact = warehouse(spark, source_dir, "ads").fact_campaign_performance
+    return stored_fact(fact, new_run_dir(spark, "fact_campaign_performance"))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales fact: one row per cleaned sales row, with net revenue."""
-    return warehouse(spark, source_dir).fact_sales
+    """Sales fact: one row per cleaned sales row, with net revenue, stored by
+    report month."""
+    return stored_fact(warehouse(spark, source_dir).fact_sales, new_run_dir(spark, "fact_sales"))
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

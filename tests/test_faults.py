@@ -11,6 +11,8 @@ from adlytics.operators.cleaning import clean_ads, clean_sales
 from adlytics.operators.insights import ALERT_COLUMNS, anomaly_alerts, anomaly_alerts_of_month
 from adlytics.operators.numbering import number_rows
 from adlytics.operators.warehouse import build_warehouse
+from adlytics.plans.cleaning_jobs import clean_ad_export, clean_shop_export
+from adlytics.plans.warehouse_jobs import dim_campaign, dim_channel, fact_campaign_performance, fact_sales
 from adlytics.sources.exports import read_shop_export
 from adlytics.sources.storage import new_run_dir, path_exists
 from adlytics.sources.warehouse_store import read_warehouse, write_warehouse
@@ -68,3 +70,15 @@ def test_monthly_alerts_hold_all_matching_rows_of_the_month(spark):
     assert found.columns == ["request_id", *ALERT_COLUMNS]
     assert sorted((r.request_id, r.date_id.month, r.brand) for r in found.collect()) == [(1, 1, "Brand A"), (3, 1, "Brand A")]
     assert anomaly_alerts(wh, "Either").count() == 2
+
+
+def test_facts_are_stored_by_month_with_the_keys_of_their_attributes(spark, small_dir):
+    ads, fact = clean_ad_export(spark, small_dir), fact_campaign_performance(spark, small_dir)
+    assert all("/report_month=" in path for path in fact.inputFiles())
+    keyed = fact.join(dim_campaign(spark, small_dir), "campaign_id").withColumnRenamed("date_id", "date")
+    columns = ["date", "brand", "campaign_name", "status", "region", "spend_inr", "clicks"]
+    assert ads.count() == keyed.count() and keyed.select(columns).exceptAll(ads.select(columns)).isEmpty()
+    sales, fact = clean_shop_export(spark, small_dir), fact_sales(spark, small_dir)
+    keyed = fact.drop("brand").join(dim_channel(spark, small_dir), "channel_id").withColumnRenamed("date_id", "date")
+    columns = ["date", "brand", "sales_channel", "region", "order_id", "total_sales_inr"]
+    assert sales.count() == keyed.count() and keyed.select(columns).exceptAll(sales.select(columns)).isEmpty()
