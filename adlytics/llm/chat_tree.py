@@ -2,8 +2,8 @@
 
 Conversations that begin with the same turns share them: every distinct
 beginning is a node, whose turn is tokenized and stored once. Nodes lie depth
-first, so that a node's conversation is its ancestors' tokens and its own, and
-attention is the list of their intervals.
+first, so that all that goes on from a node directly follows it: one interval
+per node tells which tokens attend to it, however long its conversation is.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlytics.llm.byte_tokens import byte_encoding, encode_plain
@@ -29,7 +29,9 @@ class ChatTree:
     none), ``start`` (place of its first token in the whole sequence),
     ``position`` (of its first token in its conversations), ``ids``,
     ``loss_from`` and ``loss_to`` (the tokens to learn, counted in ``ids``) and
-    ``attention`` (``from``, ``to``: places of its ancestors' tokens, in order).
+    ``attention`` (``from``, ``to``: the interval of places whose tokens see this
+    node's, being its own and those of all that goes on from it). A token so sees
+    its ancestors, and of its own node what is before it.
 
     ``turns``: ``conv_id``, ``depth`` and ``node`` of every turn."""
 
@@ -42,49 +44,54 @@ def chat_tree(conversations: DataFrame, tokenizer_file: str) -> ChatTree:
 
     Turns are ordered by ``turn``; equal ones, by role and text, so a repeated
     row is a turn of its own. Null texts and roles are empty, rows without a
-    conv_id are one conversation. Only assistant texts are learnt. A node's place
-    is found by the digests on its path, so a conversation of n turns takes
-    n * n / 2 digests.
+    conv_id are one conversation. Only assistant texts are learnt. Apart from the
+    digests of one conversation's turns, 16 bytes each, nothing is gathered.
     """
     spark = conversations.sparkSession
     staged = Staged(spark, "chat-tree")
     rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    turns = staged.keep(rows.mapInArrow(_paths, "conv_id bigint, depth int, node binary, path array<binary>, role string, text string"))
-
-    distinct = turns.select("node", "path", "role", "text").dropDuplicates(["node"])
-    ordered = distinct.repartitionByRange("path").sortWithinPartitions("path")
-    stored = staged.keep(ordered.mapInArrow(
-        _tokenized(tokenizer_file), "node binary, path array<binary>, offset bigint, ids array<int>, loss_from int, loss_to int"))
-    placed = with_start(stored.withColumn("size", F.size("ids").cast("bigint")), "path", "offset", "size")
-
-    places = placed.select(F.col("node").alias("ancestor"), F.struct("start", (F.col("start") + F.col("size")).alias("end")).alias("at"))
-    above = stored.select("node", F.posexplode(F.expr("slice(path, 1, size(path) - 1)")).alias("depth", "ancestor"))
-    above = above.join(places, "ancestor").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("depth", "at.start", "at.end"))).alias("above"))
-    nodes = placed.join(above, "node", "left").select(
-        "node", F.expr("get(path, size(path) - 2)").alias("parent"), "start",
-        F.expr("coalesce(aggregate(above, 0L, (total, x) -> total + x.end - x.start), 0L)").alias("position"),
-        "ids", "loss_from", "loss_to",
-        F.expr("coalesce(transform(above, x -> struct(x.start as `from`, x.end as `to`)), array())").alias("attention"),
+    turns = staged.keep(rows.mapInArrow(_beginnings, "conv_id bigint, depth int, node binary, parent binary, role string, text string"))
+
+    # sorted by their digests, conversations with a common beginning lie together, the shorter one first
+    path = F.array_sort(F.collect_list(F.struct("depth", "node"))).getField("node").alias("path")
+    paths = turns.groupBy("conv_id").agg(path).select("path").distinct().repartitionByRange("path").sortWithinPartitions("path")
+    ranked = staged.keep(paths.withColumn("rank", F.monotonically_increasing_id()).select("rank", F.posexplode("path").alias("depth", "node")))
+
+    # a node lies where the first conversation that has it adds its own turns
+    places = ranked.groupBy("node").agg(F.min("rank").alias("rank"), F.min("depth").alias("depth"), F.max("rank").alias("last"))
+    ordered = turns.select("node", "parent", "role", "text").dropDuplicates(["node"]).join(places, "node")
+    ordered = ordered.repartitionByRange("rank", "depth").sortWithinPartitions("rank", "depth")
+    schema = "node binary, parent binary, rank bigint, depth int, last bigint, offset bigint, ids array<int>, loss_from int, loss_to int"
+    stored = staged.keep(ordered.mapInArrow(_tokenized(tokenizer_file), schema))
+    stored = stored.withColumns({"size": F.size("ids").cast("bigint"), "place": F.struct("rank", "depth")})
+    placed = with_start(stored, "place", "offset", "size")
+
+    ends = placed.groupBy(F.col("rank").alias("last")).agg(F.max(F.col("start") + F.col("size")).alias("to"))
+    before = Window.partitionBy("rank").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranked.join(stored.select("node", "size", F.col("rank").alias("first")), "node")
+    positions = sizes.withColumn("position", F.coalesce(F.sum("size").over(before), F.lit(0))).where("rank = first").select("node", "position")
+    nodes = placed.join(ends, "last").join(positions, "node").select(
+        "node", "parent", "start", "position", "ids", "loss_from", "loss_to", F.struct(F.col("start").alias("from"), "to").alias("attention")
     )
     return ChatTree(staged.keep(nodes), turns.select("conv_id", "depth", "node"))
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the digests of a conversation's beginnings up to each turn."""
-    conversation, path = None, []
+def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the digest of a conversation's beginning up to each turn, and the one before."""
+    conversation, depth, node = None, -1, None
     for batch in batches:
-        depths, paths = [], []
+        depths, nodes, parents = [], [], []
         for key, role, text in zip(*(batch[x].to_pylist() for x in ("conv_id", "role", "text")), strict=True):
-            if not path or key != conversation:
-                conversation, path = key, []
-            turn = f"{len(role)} {role}{text}".encode()
-            path = [*path, hashlib.blake2b((path[-1] if path else b"") + turn, digest_size=16).digest()]
-            depths.append(len(path) - 1)
-            paths.append(path)
+            if key != conversation:
+                conversation, depth, node = key, -1, None
+            parents.append(node)
+            depth, node = depth + 1, hashlib.blake2b((node or b"") + f"{len(role)} {role}{text}".encode(), digest_size=16).digest()
+            depths.append(depth)
+            nodes.append(node)
         yield pa.record_batch({
-            "conv_id": batch["conv_id"], "depth": pa.array(depths, pa.int32()), "node": pa.array([x[-1] for x in paths], pa.binary()),
-            "path": pa.array(paths, pa.list_(pa.binary())), "role": batch["role"], "text": batch["text"],
+            "conv_id": batch["conv_id"], "depth": pa.array(depths, pa.int32()), "node": pa.array(nodes, pa.binary()),
+            "parent": pa.array(parents, pa.binary()), "role": batch["role"], "text": batch["text"],
         })
 
 
@@ -100,7 +107,8 @@ def _tokenized(tokenizer_file: str):
                 total += len(turns[-1][1])
             offset, ids, first, last = zip(*turns) if turns else [()] * 4
             yield pa.record_batch({
-                "node": batch["node"], "path": batch["path"], "offset": pa.array(offset, pa.int64()), "ids": pa.array(ids, pa.list_(pa.int32())),
+                **{x: batch[x] for x in ("node", "parent", "rank", "depth", "last")},
+                "offset": pa.array(offset, pa.int64()), "ids": pa.array(ids, pa.list_(pa.int32())),
                 "loss_from": pa.array(first, pa.int32()), "loss_to": pa.array(last, pa.int32()),
             })
 

@@ -46,12 +46,14 @@ def test_tree_shares_beginnings_and_reads_back(spark):
 
     nodes = {bytes(r.node): r for r in tree.nodes.collect()}
     assert len(nodes) == 5 + 4 + 2 + 2
-    # the tokens lie without gaps, and ancestors' intervals lead to each conversation's text
+    # the tokens lie without gaps, and what a conversation's last turn sees is the conversation's text
     stream = [i for r in sorted(nodes.values(), key=lambda r: r.start) for i in r.ids]
     assert len(stream) == sum(len(r.ids) for r in nodes.values())
     last = {r.conv_id: nodes[bytes(r.node)] for r in sorted(tree.turns.collect(), key=lambda r: r.depth)}
     for key, turns in talks.items():
-        whole = [i for x in last[key].attention for i in stream[x["from"] : x["to"]]]
+        own = last[key].start
+        seen = [r for r in nodes.values() if r.start < own and r.attention["from"] <= own < r.attention["to"]]
+        whole = [i for r in sorted(seen, key=lambda r: r.start) for i in stream[r.start : r.start + len(r.ids)]]
         assert len(whole) == last[key].position
         text = byte_encoding(FILE).decode(whole + last[key].ids)
         assert text == "".join("".join(format_turn(r or "", t or "")) for r, t in turns)
@@ -66,3 +68,13 @@ def test_tree_shares_beginnings_and_reads_back(spark):
 
 def test_empty_table(spark):
     assert conversation_digests(chat_tree(spark.createDataFrame([], SCHEMA), FILE), FILE).count() == 0
+
+
+def test_long_conversations_take_a_row_per_turn(spark):
+    # one conversation goes on where the other ends; made up for the test
+    rows = [(key, i, "user", f"turn {i}", "x") for key, turns in ((1, 3000), (2, 2000)) for i in range(turns)]
+    tree = chat_tree(spark.createDataFrame(rows, SCHEMA), FILE)
+    nodes = sorted(tree.nodes.collect(), key=lambda r: r.start)
+    assert len(nodes) == 3000
+    assert all(r.position == r.start for r in nodes)
+    assert {r.attention["to"] for r in nodes} == {nodes[-1].start + len(nodes[-1].ids)}
