@@ -144,15 +144,16 @@ class CleaningStages:
 # ads
 
 
-def ad_dedup_projection(raw: DataFrame, include_reach: bool = True) -> DataFrame:
-    """Comparison columns of the ad export (one or two per export column)."""
+def ad_dedup_projection(raw: DataFrame, include_reach: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Comparison columns of the ad export (one or two per export column), and
+    the raw columns named in ``carry``."""
     cols: list[Column] = [
         text_key_column(c)
         for c in ("data_source_name", "report_date", "campaign_name", "campaign_effective_status", "country_funnel")
     ]
     for raw_name in [r for r, _ in AD_METRICS] + (["reach"] if include_reach else []):
         cols.extend(metric_key_columns(raw_name))
-    return raw.select(*cols)
+    return raw.select(*cols, *carry)
 
 
 def drop_exact_duplicates(keys: DataFrame) -> DataFrame:
@@ -275,8 +276,9 @@ def clean_order_id(key_name: str) -> Column:
     )
 
 
-def shop_dedup_projection(raw: DataFrame) -> DataFrame:
-    """Comparison columns of the shop export."""
+def shop_dedup_projection(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Comparison columns of the shop export, and the raw columns named in
+    ``carry``."""
     cols: list[Column] = [
         text_key_column("data_source_name"),
         text_key_column("report_date"),
@@ -286,7 +288,7 @@ def shop_dedup_projection(raw: DataFrame) -> DataFrame:
     ]
     for raw_name, _ in SHOP_METRICS:
         cols.extend(metric_key_columns(raw_name))
-    return raw.select(*cols)
+    return raw.select(*cols, *carry)
 
 
 def shop_repairs(df: DataFrame) -> DataFrame:
@@ -318,6 +320,21 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return clean_shop_stages(raw).clean
 
 
+# ---------------------------------------------------------------------------
+# arrival times
+
+
+def first_arrivals(keys: DataFrame, amount: str) -> DataFrame:
+    """Brand, ``date``, repaired ``amount`` and ``loaded_at`` of every cleaned
+    row, at the load time of its earliest copy. ``keys`` are comparison columns
+    with ``loaded_at``, ``amount`` names an export metric."""
+    compared = [c for c in keys.columns if c != "loaded_at"]
+    rows = keys.groupBy(*compared).agg(F.min("loaded_at").alias("loaded_at"))
+    dated = rows.withColumn("date", parse_day_first("report_date")).filter(F.col("date").isNotNull())
+    repaired = dated.select("data_source_name", "date", F.abs(finite_or_zero(F.col(_value(amount)))).alias("amount"), "loaded_at")
+    return clean_labels(repaired, (("data_source_name", "brand"),), ["date", "amount", "loaded_at"])
+
+
 # ---------------------------------------------------------------------------
 # stage profiles shared with the audit
 

@@ -102,8 +102,8 @@ def measures_by_month(wh: Warehouse) -> DataFrame:
 
 
 # Attributes a saved filter setting can restrict, per fact.
-_AD_SLICES = ("brand", "region", "status")
-_SALES_SLICES = ("sales_channel",)
+AD_SLICES = ("brand", "region", "status")
+SALES_SLICES = ("sales_channel",)
 
 
 def _slice_patterns(attrs: tuple[str, ...]) -> list[tuple[bool, ...]]:
@@ -127,7 +127,12 @@ def _in_range(date_col: Column, lo: Column, hi: Column) -> Column:
     return (lo.isNull() | (date_col >= lo)) & (hi.isNull() | (date_col <= hi))
 
 
-def _selected(daily: DataFrame, settings: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
+def slicer_settings(slicers: DataFrame) -> DataFrame:
+    """Saved filter settings in the shape that :func:`selected_rows` takes."""
+    return slicers.select("slicer_id", "date_from", "date_to", *[F.col(a).alias(f"sel_{a}") for a in AD_SLICES + SALES_SLICES])
+
+
+def selected_rows(daily: DataFrame, settings: DataFrame, attrs: tuple[str, ...]) -> DataFrame:
     """The rows of ``daily`` that each setting selects by its ``date_from``,
     ``date_to`` and ``sel_`` columns of ``attrs`` (null selects all)."""
     expanded = _expand_wildcards(daily, attrs)
@@ -149,12 +154,12 @@ def measures_by_slicer(wh: Warehouse, slicers: DataFrame) -> DataFrame:
     (brand, region, status) with the settings; the date range is checked
     after the join. No setting is ever paired with rows it cannot select.
     """
-    s = slicers.select("slicer_id", "date_from", "date_to", *[F.col(a).alias(f"sel_{a}") for a in _AD_SLICES + _SALES_SLICES])
-    ad_daily = wh.ads().groupBy("date_id", *_AD_SLICES).agg(*ad_sum_columns())
-    sales_daily = wh.sales().groupBy("date_id", *_SALES_SLICES).agg(*sales_sum_columns())
+    s = slicer_settings(slicers)
+    ad_daily = wh.ads().groupBy("date_id", *AD_SLICES).agg(*ad_sum_columns())
+    sales_daily = wh.sales().groupBy("date_id", *SALES_SLICES).agg(*sales_sum_columns())
 
-    ads = _selected(ad_daily, s, _AD_SLICES).groupBy("slicer_id").agg(*[F.sum(n).alias(n) for n in AD_SUMS])
-    sales = _selected(sales_daily, s, _SALES_SLICES).groupBy("slicer_id").agg(*[F.sum(n).alias(n) for n in SALES_SUMS])
+    ads = selected_rows(ad_daily, s, AD_SLICES).groupBy("slicer_id").agg(*[F.sum(n).alias(n) for n in AD_SUMS])
+    sales = selected_rows(sales_daily, s, SALES_SLICES).groupBy("slicer_id").agg(*[F.sum(n).alias(n) for n in SALES_SUMS])
     out = slicers.select("slicer_id").join(ads, "slicer_id", "left").join(sales, "slicer_id", "left")
     out = fill_zero(out, list(AD_SUMS) + list(SALES_SUMS))
     return out.withColumns(derived_measures()).select("slicer_id", *BASE_MEASURES)
@@ -183,8 +188,8 @@ def spend_measures_by_slicer(wh: Warehouse, slicers: DataFrame) -> DataFrame:
     )
     s = s.select("slicer_id", F.col("brand").alias("sel_brand"), F.col("status").alias("sel_status"), F.inline(selections))
     s = s.where("kind <> 'before' or date_from is not null")
-    daily = wh.ads().groupBy("date_id", *_AD_SLICES).agg(F.sum("spend_inr").alias("spend"))
-    sums = _selected(daily, s, _AD_SLICES).groupBy("slicer_id").pivot("kind", ["own", "all_regions", "before"]).agg(F.sum("spend"))
+    daily = wh.ads().groupBy("date_id", *AD_SLICES).agg(F.sum("spend_inr").alias("spend"))
+    sums = selected_rows(daily, s, AD_SLICES).groupBy("slicer_id").pivot("kind", ["own", "all_regions", "before"]).agg(F.sum("spend"))
     out = fill_zero(slicers.select("slicer_id").join(sums, "slicer_id", "left"), ["own", "all_regions"])
     own, before = F.col("own"), F.col("before")
     return out.select(

@@ -10,6 +10,7 @@ from adlytics.operators.cleaning import CleaningStages, clean_ad_stages, clean_s
 from adlytics.operators.warehouse import Warehouse, build_warehouse
 from adlytics.sources.exports import ad_export, read_input, shop_export
 from adlytics.sources.storage import current_version, version_path, work_dir
+from adlytics.sources.warehouse_store import read_warehouse, write_warehouse
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,13 @@ def warehouse(spark: SparkSession, source_dir: str, materialize: bool | str = Fa
     return pipeline(spark, source_dir, materialize).warehouse
 
 
+def load_stored(spark: SparkSession, source_dir: str, root: str) -> tuple[Warehouse, str]:
+    """Store the warehouse of the exports as a new published version under
+    ``root``. Returns the stored tables and the version."""
+    version = write_warehouse(warehouse(spark, source_dir, materialize=True), root)
+    return read_warehouse(spark, root, version), version
+
+
 def request_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One of the app's request tables (budget, alert or slicer settings)."""
     return read_input(spark, source_dir, name)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators import measures, reports
-from adlytics.plans.common import request_table, warehouse
+from adlytics.operators import measures, reports, restatement
+from adlytics.operators.dashboard import dashboard_breakdowns
+from adlytics.plans.common import default_output_root, load_stored, request_table, warehouse
+from adlytics.sources.exports import ad_export, shop_export
 
 
 def measures_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,6 +25,19 @@ def spend_measures_by_slicer(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.spend_measures_by_slicer(warehouse(spark, source_dir), request_table(spark, source_dir, "slicer_states"))
 
 
+def dashboard_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the warehouse once, then fill every breakdown of the dashboard pages
+    from the stored tables under each saved filter setting."""
+    stored, _ = load_stored(spark, source_dir, root or default_output_root(spark, "warehouse"))
+    return dashboard_breakdowns(stored, request_table(spark, source_dir, "slicer_states"))
+
+
+def late_data_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each report month's spend and sales grew as late files arrived, to
+    tell when a reported month is final."""
+    return restatement.late_data_restatement(ad_export(spark, source_dir), shop_export(spark, source_dir))
+
+
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row executive summary with the month-earlier spend change."""
     return measures.executive_kpis(warehouse(spark, source_dir, materialize=True))

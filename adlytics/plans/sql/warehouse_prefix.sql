@@ -3,7 +3,7 @@
 -- common table expressions.
 WITH
 ad_keys AS (
-  SELECT DISTINCT
+  SELECT
     CASE WHEN data_source_name IS NULL OR data_source_name IN ('', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', '#N/A', '#NA', '<NA>') THEN NULL ELSE data_source_name END AS brand_raw,
     CASE WHEN report_date IS NULL OR report_date IN ('', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', '#N/A', '#NA', '<NA>') THEN NULL ELSE report_date END AS date_raw,
     CASE WHEN campaign_name IS NULL OR campaign_name IN ('', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', '#N/A', '#NA', '<NA>') THEN NULL ELSE campaign_name END AS name_raw,
@@ -14,8 +14,9 @@ ad_keys AS (
     {metric_keys:clicks_all:clicks},
     {metric_keys:purchases:purch},
     {metric_keys:purchases_conversion_value_inr:value},
-    {metric_keys:reach:reach}
-  FROM ad_export
+    {metric_keys:reach:reach},
+    min(loaded_at) AS loaded_at
+  FROM ad_export GROUP BY ALL
 ),
 ad_dated AS (
   SELECT *, CASE WHEN regexp_full_match(date_raw, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
@@ -61,7 +62,7 @@ clean_ads AS (
   FROM ad_finite a, ad_stats st
 ),
 shop_keys AS (
-  SELECT DISTINCT
+  SELECT
     CASE WHEN data_source_name IS NULL OR data_source_name IN ('', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', '#N/A', '#NA', '<NA>') THEN NULL ELSE data_source_name END AS brand_raw,
     CASE WHEN report_date IS NULL OR report_date IN ('', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', '#N/A', '#NA', '<NA>') THEN NULL ELSE report_date END AS date_raw,
     CASE WHEN order_id IS NULL OR order_id IN ('', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', '#N/A', '#NA', '<NA>') THEN NULL
@@ -72,8 +73,14 @@ shop_keys AS (
     CASE WHEN country_funnel IS NULL OR country_funnel IN ('', 'NaN', 'nan', '-NaN', '-nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', '#N/A', '#NA', '<NA>') THEN NULL ELSE country_funnel END AS region_raw,
     {metric_keys:total_sales_inr:sales},
     {metric_keys:returns_inr:returns},
-    {metric_keys:orders:orders}
-  FROM shop_export
+    {metric_keys:orders:orders},
+    min(loaded_at) AS loaded_at
+  FROM shop_export GROUP BY ALL
+),
+shop_dated AS (
+  SELECT *, CASE WHEN regexp_full_match(date_raw, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+     THEN TRY_CAST(split_part(date_raw, '-', 3) || '-' || lpad(split_part(date_raw, '-', 2), 2, '0') || '-' || lpad(split_part(date_raw, '-', 1), 2, '0') AS DATE) END AS date
+  FROM shop_keys
 ),
 clean_sales AS (
   SELECT
@@ -87,11 +94,7 @@ clean_sales AS (
     abs({finite:coalesce(sales_v, 0.0)}) AS total_sales_inr,
     abs({finite:coalesce(returns_v, 0.0)}) AS returns_inr,
     abs({finite:coalesce(orders_v, 0.0)}) AS total_orders
-  FROM (
-    SELECT *, CASE WHEN regexp_full_match(date_raw, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
-       THEN TRY_CAST(split_part(date_raw, '-', 3) || '-' || lpad(split_part(date_raw, '-', 2), 2, '0') || '-' || lpad(split_part(date_raw, '-', 1), 2, '0') AS DATE) END AS date
-    FROM shop_keys
-  ) WHERE date IS NOT NULL
+  FROM shop_dated WHERE date IS NOT NULL
 ),
 dim_date AS (
   SELECT date_id,

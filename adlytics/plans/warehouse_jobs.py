@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators import checks, views
-from adlytics.plans.common import default_output_root, pipeline, warehouse
+from adlytics.plans.common import default_output_root, load_stored, pipeline, warehouse
 from adlytics.sources.exports import require_tables
 from adlytics.sources.storage import new_run_dir
-from adlytics.sources.warehouse_store import read_warehouse, stored_fact, write_warehouse
+from adlytics.sources.warehouse_store import stored_fact
 from adlytics.operators.quality import quality_report as _quality
 
 
@@ -47,9 +47,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str | None = None
     Fails early when an input table is missing."""
     require_tables(spark, source_dir, ["ad_export", "shop_export"])
     root = root or default_output_root(spark, "warehouse")
-    built = warehouse(spark, source_dir, materialize=True)
-    version = write_warehouse(built, root)
-    stored = read_warehouse(spark, root, version)
+    stored, version = load_stored(spark, source_dir, root)
     base = f"{root}/versions/{version}/checks"
     checks.null_check(stored).write.mode("overwrite").parquet(f"{base}/null_check")
     checks.constraint_check(stored).write.mode("overwrite").parquet(f"{base}/constraint_check")
