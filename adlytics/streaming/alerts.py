@@ -21,8 +21,10 @@ from adlytics.functions.dates import parse_day_first
 from adlytics.operators.cleaning import OUTLIER_Z, ad_dedup_projection, ads_unflagged_from_dated
 from adlytics.streaming.brand_day import read_landed
 from adlytics.sources.exports import AD_EXPORT_SCHEMA
+from adlytics.sources.storage import path_exists
 
 _STATS = ("n", "spend_mean", "spend_m2", "cpc_mean", "cpc_m2")
+_MOMENTS = ", ".join(f"{name} double" for name in _STATS)
 
 
 def _batch_moments(rows: DataFrame) -> DataFrame:
@@ -58,29 +60,36 @@ def _flag(rows: DataFrame, stats: dict, threshold: float) -> DataFrame:
     return out
 
 
+def _moments_before(spark: SparkSession, path: str, batch_id: int) -> dict:
+    """The statistics over all earlier micro-batches, zeros before the first.
+    Statistics that cannot be read stop the stream."""
+    if not path_exists(spark, path):
+        return dict.fromkeys(_STATS, 0.0)
+    stored = spark.read.schema(f"{_MOMENTS}, batch_id bigint").parquet(path)
+    last = stored.filter(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+    return {name: last[name] if last else 0.0 for name in _STATS}
+
+
 def _alert_writer(spark: SparkSession, out_dir: str, threshold: float):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = ads_unflagged_from_dated(batch)
-        previous = {k: 0.0 for k in _STATS}
-        try:
-            earlier = spark.read.parquet(f"{out_dir}/moments").filter(F.col("batch_id") < batch_id)
-            last = earlier.orderBy(F.desc("batch_id")).limit(1).collect()
-            if last:
-                previous = {k: last[0][k] for k in _STATS}
-        except Exception:
-            pass
+    def raise_alerts(rows: DataFrame, batch_id: int) -> None:
         # one row of aggregates per micro-batch
-        got = _batch_moments(rows).collect()[0].asDict()
-        batch_stats = {k: (got[k] or 0.0) for k in _STATS}
-        stats = merge_moments(previous, batch_stats)
-        spark.createDataFrame([tuple(float(stats[k]) for k in _STATS)], ", ".join(f"{k} double" for k in _STATS)).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/moments/batch_id={batch_id}")
+        got = _batch_moments(rows).first()
+        batch_stats = {name: got[name] or 0.0 for name in _STATS}
+        stats = merge_moments(_moments_before(spark, f"{out_dir}/moments", batch_id), batch_stats)
+        moments = spark.createDataFrame([tuple(float(stats[name]) for name in _STATS)], _MOMENTS)
+        moments.write.mode("overwrite").parquet(f"{out_dir}/moments/batch_id={batch_id}")
         flagged = _flag(rows, stats, threshold).filter((F.col("is_unusual_spend") == 1) | (F.col("is_unusual_cpc") == 1))
         flagged.withColumn(
             "alert_type", F.when(F.col("is_unusual_spend") == 1, F.lit("spend")).otherwise(F.lit("cpc"))
         ).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = ads_unflagged_from_dated(batch).persist()
+        try:
+            raise_alerts(rows, batch_id)
+        finally:
+            rows.unpersist()
+
     return write
 
 
