@@ -16,9 +16,8 @@ MIN_WORDS = 50
 #: Percent of the words that may lie in repeated windows of three words.
 MAX_REPEATED = 50
 
-#: A line is furniture if it is in more than this share of a host's documents,
-#: and in more than this many.
-MAX_SHARE = 0.2
+#: A line is furniture if it is in more than this many different documents of a
+#: host, however many the host has.
 MAX_DOCUMENTS = 10
 #: A document is depleted if removal leaves less than this share of its words.
 LEAST_LEFT = 0.5
@@ -59,24 +58,22 @@ def measured(documents: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(read: DataFrame, max_share: float = MAX_SHARE, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def frequent_lines(read: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host``, ``line`` of lines in too many different documents of a host.
     Documents with equal texts count once."""
-    texts = read.groupBy("host").agg(F.count_distinct("version").alias("texts"))
     lines = read.select("host", "version", F.explode("lines.line").alias("line"))
     shared = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("with_line"))
-    shared = shared.where(F.col("with_line") > max_documents)
-    return shared.join(texts, "host").where(F.col("with_line") > max_share * F.col("texts")).select("host", "line")
+    return shared.where(F.col("with_line") > max_documents).select("host", "line")
 
 
-def _depletion(read: DataFrame, max_share: float, max_documents: int) -> DataFrame:
+def _depletion(read: DataFrame, max_documents: int) -> DataFrame:
     """``host``, ``version``, ``removed_words``, ``removed_lines`` of the texts that have frequent lines."""
     lines = read.select("host", "version", "doc_id", F.posexplode("lines").alias("place", "x")).select("host", "version", "place", "x.*")
-    found = lines.join(frequent_lines(read, max_share, max_documents), ["host", "line"]).distinct()
+    found = lines.join(frequent_lines(read, max_documents), ["host", "line"]).distinct()
     return found.groupBy("host", "version").agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
 
 
-def quality_report(documents: DataFrame, max_share: float = MAX_SHARE, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def quality_report(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """One row for each row of ``documents``, with its figures and the verdict.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
@@ -89,22 +86,22 @@ def quality_report(documents: DataFrame, max_share: float = MAX_SHARE, max_docum
     with equal texts get equal verdicts and count once for their lines.
     """
     read = Staged(documents.sparkSession, "line-quality").keep(measured(documents))
-    return _judged(read, max_share, max_documents).drop("host", "version", "lines", "removed_lines")
+    return _judged(read, max_documents).drop("host", "version", "lines", "removed_lines")
 
 
-def _judged(read: DataFrame, max_share: float, max_documents: int) -> DataFrame:
-    depleted = read.join(_depletion(read, max_share, max_documents), ["host", "version"], "left").fillna(0, ["removed_words"])
+def _judged(read: DataFrame, max_documents: int) -> DataFrame:
+    depleted = read.join(_depletion(read, max_documents), ["host", "version"], "left").fillna(0, ["removed_words"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return depleted.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_words") - F.col("removed_words") >= LEAST_LEFT * F.col("n_words"))
     )
 
 
-def with_quality_rules(documents: DataFrame, max_share: float = MAX_SHARE, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def with_quality_rules(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """The documents that ``quality_report`` keeps, with all columns; ``text``
     lacks the lines that too many documents of the host have."""
     read = Staged(documents.sparkSession, "line-quality").keep(measured(documents))
-    kept = _judged(read, max_share, max_documents).where("kept").select(
+    kept = _judged(read, max_documents).where("kept").select(
         F.col("host").alias("_host"), F.col("version").alias("_version"), F.col("removed_lines").alias("_removed")
     ).dropDuplicates(["_host", "_version"])
     same = (F.coalesce(documents["source"], F.lit("")) == kept["_host"]) & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == kept["_version"])

@@ -38,3 +38,11 @@ def test_lines_of_many_documents_go_and_depleted_documents_too(spark):
     assert kept[3] == own(3, 80) and kept[101] == rows[13][1]
     assert with_quality_rules(documents).columns == documents.columns
     assert quality_report(documents.limit(0)).count() == 0
+
+
+def test_a_line_of_many_documents_goes_from_a_large_host_too(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    rows = [(i, f"{own(i)}\nAll rights reserved" if i < 11 else own(i), "site", "x") for i in range(400)]
+    rows += [(1000 + i, f"{own(1000 + i)}\nAll rights reserved", "other", "x") for i in range(10)]
+    kept = {r.doc_id: r.text for r in with_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i: own(i) if i < 400 else text for i, text, _, _ in rows}
