@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,21 @@ from adlytics.llm.components import connected_components
 from adlytics.llm.similar_texts import candidate_groups, verified_links
 from adlytics.llm.staging import Staged
 
-#: With 28 bands of 7 rows, a pair of similarity 0.85 shares none once in 50,000.
-BANDS, ROWS = 28, 7
+#: How often a pair that is just similar enough may share no band.
+BAND_MISS = 1 / 50_000
+#: Bound of the minhash values per document.
+MINHASHES = 256
+
+
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and rows in each, for pairs of a similarity of ``percent``: as many
+    rows as ``MINHASHES`` allows, 28 bands of 7 for 85 and 36 of 6 for 80."""
+    share, chosen = min(percent, 99) / 100, (MINHASHES, 1)
+    for rows in range(1, 33):
+        bands = ceil(log(BAND_MISS) / log(1 - share**rows))
+        if bands * rows <= MINHASHES:
+            chosen = bands, rows
+    return chosen
 
 
 def near_copies(documents: DataFrame, percent: int = 85, miss_probability: float = 1e-4) -> DataFrame:
@@ -40,7 +54,7 @@ def near_copies(documents: DataFrame, percent: int = 85, miss_probability: float
     spark = documents.sparkSession
     staged = Staged(spark, "near-copies")
     texts = documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("version"))
-    prints = texts.mapInArrow(_fingerprints, "doc_id bigint, version bigint, n_shingles bigint, content binary, bands array<bigint>")
+    prints = texts.mapInArrow(_fingerprints(*banding(percent)), "doc_id bigint, version bigint, n_shingles bigint, content binary, bands array<bigint>")
     # the order of the structs decides between several texts of one doc_id
     one = F.min(F.struct("content", "version", "n_shingles", "bands")).alias("x")
     prints = staged.keep(prints.groupBy("doc_id").agg(one).select("doc_id", "x.*"))
@@ -69,18 +83,21 @@ def without_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     return named.unionByName(documents.where("doc_id is null"))
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in hashing.slices(batch, "text"):
-            windows, starts = hashing.shingles(hashing.words(part["text"]))
-            filled = np.flatnonzero(np.diff(starts))
-            bands = hashing.band_keys(hashing.minhashes(windows, starts, BANDS * ROWS), BANDS, ROWS)
-            sets = [np.unique(windows[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            offsets = np.zeros(len(sets) + 1, np.int32)
-            offsets[filled + 1] = BANDS
-            yield pa.record_batch({
-                "doc_id": part["doc_id"], "version": part["version"],
-                "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-                "content": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
-                "bands": pa.ListArray.from_arrays(pa.array(np.cumsum(offsets), pa.int32()), pa.array(bands.ravel())),
-            })
+def _fingerprints(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in hashing.slices(batch, "text"):
+                windows, starts = hashing.shingles(hashing.words(part["text"]))
+                filled = np.flatnonzero(np.diff(starts))
+                keys = hashing.band_keys(hashing.minhashes(windows, starts, bands * rows), bands, rows)
+                sets = [np.unique(windows[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                offsets = np.zeros(len(sets) + 1, np.int32)
+                offsets[filled + 1] = bands
+                yield pa.record_batch({
+                    "doc_id": part["doc_id"], "version": part["version"],
+                    "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
+                    "content": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
+                    "bands": pa.ListArray.from_arrays(pa.array(np.cumsum(offsets), pa.int32()), pa.array(keys.ravel())),
+                })
+
+    return run

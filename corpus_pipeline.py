@@ -33,7 +33,7 @@ def quality_rules(spark: SparkSession, documents: DataFrame, source_dir: str) ->
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return without_near_copies(documents)
+    return without_near_copies(documents, percent=80)
 
 
 def decontamination(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

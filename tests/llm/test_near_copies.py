@@ -1,6 +1,7 @@
 import random
 
-from adlytics.llm.near_copies import near_copies, without_near_copies
+import corpus_pipeline
+from adlytics.llm.near_copies import banding, near_copies, without_near_copies
 
 SCHEMA = "doc_id bigint, text string, n_shingles string"
 
@@ -59,5 +60,15 @@ def test_removal_keeps_one_of_each_group_and_all_columns(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 2, 9]
 
 
+def test_the_corpus_keeps_one_of_copies_that_are_four_fifths_alike(spark):
+    assert banding(85) == (28, 7)
+    bands, rows = banding(80)
+    assert (1 - 0.8**rows) ** bands <= 1 / 50_000
+    text = [f"w{i}" for i in range(100)]
+    near = ["x" if i in (30, 60) else w for i, w in enumerate(text)]
+    documents = spark.createDataFrame([(1, " ".join(text), "a"), (2, " ".join(near), "b")], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, documents, "").collect()] == [1]
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
