@@ -120,11 +120,18 @@ def secret_report(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     The forest learns from those candidates in the same documents that
     ``known_findings`` can label. Null texts have no candidates.
     """
-    found = F.filter("_found", lambda x: x.score >= threshold)
-    placed = "transform(_found, x -> named_struct('place', locate(x.value, text), 'length', length(x.value), 'score', x.score))"
+    # a candidate begins where the text between it and the one before ends
+    gaps = f"split(coalesce(text, ''), '{CANDIDATE}', -1)"
+    placed = (
+        f"aggregate(zip_with(_found, {gaps}, (x, gap) -> named_struct('value', x.value, 'score', x.score, 'gap', length(gap))), "
+        "named_struct('next', 1, 'secrets', cast(array() as array<struct<place: int, length: int, score: double>>)), "
+        "(done, x) -> named_struct('next', done.next + x.gap + length(x.value), 'secrets', "
+        f"if(x.score >= {threshold}, concat(done.secrets, array(named_struct('place', done.next + x.gap, 'length', length(x.value), 'score', x.score))), done.secrets)), "
+        "done -> done.secrets)"
+    )
     rows = _scored(documents.select("doc_id", "text"), "_found").withColumn("n_candidates", F.size("_found").cast("bigint"))
-    rows = rows.withColumn("_found", found).withColumn("n_secrets", F.size("_found").cast("bigint"))
-    return rows.select("doc_id", "n_candidates", "n_secrets", F.expr(placed).alias("secrets"))
+    rows = rows.withColumn("secrets", F.expr(placed)).withColumn("n_secrets", F.size("secrets").cast("bigint"))
+    return rows.select("doc_id", "n_candidates", "n_secrets", "secrets")
 
 
 def without_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -32,6 +32,15 @@ def test_secrets_are_masked_and_words_stay(spark):
     assert before[3].text[place.place - 1 :][: place.length] == key(3)
 
 
+def test_each_place_of_a_repeated_secret_is_reported(spark):
+    text = f"é {key(1)}  {key(2)}\n\t({key(1)}) x{key(1)}x {key(1)}"
+    table = documents(spark).union(spark.createDataFrame([(300, text, "s", "x")], SCHEMA))
+    found = secret_report(table).where("doc_id = 300").first()
+    places = [(x.place - 1, x.length) for x in found.secrets]
+    alone = [i for i in range(len(text)) if text[i : i + 20] in (key(1), key(2)) and text[i - 1] != "x"]
+    assert len(alone) == 4 and set(alone) <= {i for i, _ in places} and len(set(places)) == found.n_secrets
+
+
 def test_one_kind_of_finding_and_no_rows(spark):
     table = documents(spark)
     assert secret_report(table.where("doc_id between 100 and 139")).where("n_secrets > 0").count() == 0
