@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from adlytics.llm import contamination, language, line_quality, near_copies, paragraphs, secret_scan, toxicity
 from adlytics.llm.fragment_bpe import with_token_ids
 from adlytics.llm.staging import new_path
+from adlytics.llm.token_alignment import token_alignment
+from adlytics.llm.token_counts import token_counts
 from adlytics.llm.token_files import token_index, write_token_files
 
 #: From this probability on a document counts as toxic.
 TOXIC_FROM = 0.3
+#: Tokens that fit into one training sequence.
+TOKEN_LIMIT = 512
 
 
 def tokenizer(name: str) -> str:
@@ -90,3 +94,14 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they are more than one sequence holds."""
+    counted = token_counts(table(spark, source_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a word-piece vocabulary line up."""
+    return token_alignment(table(spark, source_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
