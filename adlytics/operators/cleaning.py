@@ -161,9 +161,9 @@ def drop_exact_duplicates(keys: DataFrame) -> DataFrame:
     return keys.distinct()
 
 
-def ad_metric_repairs(df: DataFrame) -> DataFrame:
+def ad_metric_repairs(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned labels, repaired metrics (infinities still present) and the
-    corrected-input flag of dated ad comparison rows."""
+    corrected-input flag of dated ad comparison rows, and the columns in ``carry``."""
     out = []
     dirty = F.lit(False)
     for raw, name in AD_METRICS:
@@ -171,8 +171,8 @@ def ad_metric_repairs(df: DataFrame) -> DataFrame:
         out.append(F.abs(F.coalesce(v, F.lit(0.0))).alias(name))
         dirty = dirty | v.isNull() | (v < 0)
     out.append(dirty.cast("int").alias("metric_recalc_flag"))
-    metrics = df.select(F.col("date"), *[F.col(raw) for raw, _ in AD_LABELS], *out)
-    keep = ["date"] + [name for _, name in AD_METRICS] + ["metric_recalc_flag"]
+    metrics = df.select(F.col("date"), *[F.col(raw) for raw, _ in AD_LABELS], *out, *carry)
+    keep = ["date"] + [name for _, name in AD_METRICS] + ["metric_recalc_flag", *carry]
     labelled = clean_labels(metrics, AD_LABELS, keep)
     return labelled.select("date", *[name for _, name in AD_LABELS], *keep[1:])
 
@@ -241,9 +241,10 @@ def clean_ad_stages(raw: DataFrame, materialize: bool = False) -> CleaningStages
     return CleaningStages(raw, dedup, dated, ads_from_dated(dated))
 
 
-def ads_unflagged_from_dated(dated: DataFrame) -> DataFrame:
-    """Cleaned ad rows without the outlier flags (which need every row)."""
-    return add_row_metrics(ad_metric_repairs(dated))
+def ads_unflagged_from_dated(dated: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned ad rows without the outlier flags (which need every row), with the
+    columns in ``carry``."""
+    return add_row_metrics(ad_metric_repairs(dated, carry))
 
 
 def clean_ads(raw: DataFrame) -> DataFrame:
@@ -291,16 +292,18 @@ def shop_dedup_projection(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     return raw.select(*cols, *carry)
 
 
-def shop_repairs(df: DataFrame) -> DataFrame:
-    """Cleaned sales rows from dated shop comparison rows."""
+def shop_repairs(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned sales rows from dated shop comparison rows, with the columns in
+    ``carry``."""
     metrics = [F.abs(finite_or_zero(F.col(_value(raw)))).alias(name) for raw, name in SHOP_METRICS]
     base = df.select(
         F.col("date"),
         clean_order_id("order_id").alias("order_id"),
         *[F.col(raw) for raw, _ in SHOP_LABELS],
         *metrics,
+        *carry,
     )
-    keep = ["date", "order_id"] + [name for _, name in SHOP_METRICS]
+    keep = ["date", "order_id"] + [name for _, name in SHOP_METRICS] + list(carry)
     return clean_labels(base, SHOP_LABELS, keep)
 
 

@@ -169,6 +169,16 @@ def region_performance(wh: Warehouse) -> DataFrame:
     return out.withColumns({"agg_roas": ratios["agg_roas"], "agg_roi_pct": ratios["agg_roi_pct"]})
 
 
+def region_performance_of_days(daily: DataFrame) -> DataFrame:
+    """:func:`region_performance` from stored totals per ``date``, brand and
+    region, which spare the fact rows. Days without ad rows do not count."""
+    calendar = calendar_columns(F.col("date"))
+    months = daily.where("ad_rows > 0").withColumns({c: calendar[c] for c in ("year", "month", "month_name")})
+    ratios = view_ratios()
+    out = months.groupBy("year", "month", "month_name", "brand", "region").agg(*ad_totals())
+    return out.withColumns({"agg_roas": ratios["agg_roas"], "agg_roi_pct": ratios["agg_roi_pct"]})
+
+
 def channel_performance(wh: Warehouse) -> DataFrame:
     """Store sales by month, channel brand, sales channel and sale region."""
     out = (

@@ -78,6 +78,27 @@ def version_path(root: str, version: str, table: str) -> str:
     return f"{root}/versions/{version}/{table}"
 
 
+class Scratch:
+    """Columnar intermediate tables of one run, below a new folder of the work
+    folder. Each cuts the lineage of what is built on it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, f"scratch-{purpose}")
+        self.tables = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.tables}"
+        self.tables += 1
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove the tables, once nothing reads them any more."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared work folder."""
     work_dir(df.sparkSession)
