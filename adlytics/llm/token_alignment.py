@@ -1,6 +1,6 @@
 """Which tokens of two tokenizers cover the same bytes of a corpus.
 
-Texts are aligned a unit at a time: a word with the spaces before it. Neither
+Texts are aligned a unit at a time: a word with the white space before it. Neither
 tokenizer has a token that goes on after a unit, so a unit's tokens are the same in
 every text, and each worker encodes a repeated unit once.
 """
@@ -14,7 +14,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from adlytics.llm import hashing
-from adlytics.llm.byte_tokens import byte_encoding, byte_names
+from adlytics.llm.byte_tokens import byte_encoding
 from adlytics.llm.staging import Staged
 
-#: A unit ends where a space follows anything but white space.
-UNIT = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?| \s*\Z")
+#: A unit ends where a space or a line break follows anything but white space.
+UNIT = re.compile(r"[ \n]\s*\S+(?:[^\S \n]\s*\S+)*(?:\s+\Z)?|[ \n]\s*\Z")
+#: Stands before units that are encoded together; both tokenizers cut after it.
+START = " x"
+#: Units that are encoded together.
+AT_ONCE = 20_000
 #: Units that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 #: Bytes of text whose units are listed together.
 BUNDLE_BYTES = 16 << 20
 
@@ -45,73 +49,99 @@ BUNDLE = {"pairs": "array<bigint>", "times": "array<bigint>", "unit_links": "arr
 SCHEMA = {"bundle": "string", **DOCUMENT, **BUNDLE}
 
 
-def token_ends(text: str, spans: list[tuple[int, int]], values: list[bytes]) -> list[int]:
-    """The byte of ``text`` before which each token ends.
+def token_ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte before which each token ends.
 
-    ``spans`` are the places that the tokenizer itself reports. They are exact as
-    long as every character is one byte. Tokens inside a longer character all
-    report the whole of it, so there the tokens' own bytes are counted.
+    ``begins`` and ``ends`` are the places in bytes that the tokenizer reports.
+    Tokens inside one character report all of it or nothing; they end where their
+    own bytes do, whose numbers are ``sizes``.
     """
-    if text.isascii():
-        return [end for _, end in spans]
-    return list(accumulate(map(len, values)))
+    inside = np.append(begins[1:] < ends[:-1], False) | (begins >= ends)
+    return np.where(inside, np.cumsum(sizes), ends)
 
 
-def aligned(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[str, int, list[tuple[int, int]]]:
-    """Groups of tokens between common ends, their number, and all pairs of tokens
-    that share bytes."""
-    groups, links, i, j, first = [], [], 0, 0, (0, 0)
-    while i < len(a):
-        links.append((a[i], b[j]))
-        x, y = a_ends[i], b_ends[j]
-        i, j = i + (x <= y), j + (y <= x)
-        if x == y:
-            groups.append(f"{','.join(map(str, a[first[0]:i]))}|{','.join(map(str, b[first[1]:j]))}")
-            first = i, j
-    return ";".join(groups), len(groups), links
+def byte_places(text: str) -> np.ndarray:
+    """How many bytes stand before each character, and in the whole text."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
+
+
+class _Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class Aligner:
-    """Aligns units; what it has aligned has a number, from 0."""
+    """Aligns units and remembers them by number."""
 
     def __init__(self, a_file: str, b_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         byte_encoding(a_file)  # raises if it is no plain byte-level file
         self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
         self.a.encode_special_tokens = True
-        own = {name: i for i, name in byte_names().items()}
-        self.a_bytes = {i: bytes(map(own.__getitem__, token)) for token, i in self.a.get_vocab().items()}
+        vocabulary = self.a.get_vocab()
+        self.a_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.a_sizes[list(vocabulary.values())] = list(map(len, vocabulary))  # a character stands for a byte
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
-        if any(re.search("[^▁]▁", x) for x in pieces):
+        if any(re.search("[^▁]▁|\n", x) for x in pieces):
             raise ValueError(f"{b_file} has pieces that hold parts of two words")
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = _Numbers()
+        #: Of each unit: its groups as text, null if a tokenizer changes it.
         self.groups: list[str | None] = []
-        #: Of each unit: tokens of both kinds and groups.
-        self.sizes = array("i")
-        self.links, self.ends = array("q"), array("q", [0])
-
-    def learn(self, units: list[str]) -> None:
-        """Aligns units that are new. Those that a tokenizer changes have no groups."""
-        encoded = self.a.encode_batch(units, add_special_tokens=False)
-        # the second tokenizer puts a space before a text
-        pieces = self.b.encode([x[1:] for x in units], return_type="proto", num_threads=1)
-        for unit, one, other in zip(units, encoded, pieces, strict=True):
-            a, other = one.ids, [(x.id, x.begin + 1, x.end + 1) for x in other.pieces]
-            b = [x[0] for x in other]
-            a_values, b_values = [self.a_bytes[x] for x in a], [self.b_bytes[x] for x in b]
-            groups, count, links = None, 0, []
-            if b"".join(a_values) == b"".join(b_values) == unit.encode():
-                a_ends = token_ends(unit, one.offsets, a_values)
-                groups, count, links = aligned(a, b, a_ends, token_ends(unit, [x[1:] for x in other], b_values))
-            self.numbers[unit] = len(self.groups)
-            self.groups.append(groups)
-            self.sizes.extend((len(a), len(b), count))
-            self.links.extend([x << 32 | y for x, y in links])
+        #: Of each unit: tokens of both kinds and groups, and where its links end.
+        self.sizes, self.links, self.ends = array("q"), array("q"), array("q", [0])
+
+    def learn(self) -> None:
+        """Aligns all units that have been numbered since."""
+        new = list(islice(self.numbers, len(self.groups), None))
+        for at in range(0, len(new), AT_ONCE):
+            self._align(new[at : at + AT_ONCE])
+
+    def _align(self, units: list[str]) -> None:
+        text = START + "".join(units)
+        pieces = self.b.encode(text[1:], return_type="proto", num_threads=1).pieces  # puts a space before a text
+        b = np.array([x.id for x in pieces])
+        whole = b"".join(map(self.b_bytes.__getitem__, b.tolist())) == text.encode()
+        if len(units) > 1 and (not whole or any(x[-1].isspace() for x in units[:-1])):
+            # white space at the end of a text would run into the next unit
+            half = len(units) // 2
+            self._align(units[:half])
+            self._align(units[half:])
+            return
+        if not whole:
+            self.groups.append(None)
+            self.sizes.extend((0, 0, 0))
             self.ends.append(len(self.links))
+            return
+        encoded = self.a.encode(text, add_special_tokens=False)
+        a, bytes_before = np.array(encoded.ids), byte_places(text)
+        places = bytes_before[np.array(encoded.offsets)]
+        a_ends = token_ends(places[:, 0], places[:, 1], self.a_sizes[a])
+        b_ends = token_ends(np.array([x.begin for x in pieces]) + 1, np.array([x.end for x in pieces]) + 1, self.b_sizes[b])
+        # every stretch between two ends of either kind belongs to one token of each
+        both = np.sort(np.concatenate([a_ends, b_ends]))
+        again = np.append(both[1:] == both[:-1], False)
+        stretches, common = both[~again], both[again]
+        links = a[np.searchsorted(a_ends, stretches)] << 32 | b[np.searchsorted(b_ends, stretches)]
+        stops = bytes_before[len(START) + np.cumsum([0, *map(len, units)])]
+        per_unit = [np.searchsorted(x, stops, "right") for x in (a_ends, b_ends, common, stretches)]
+        self.sizes.frombytes(np.diff(np.stack(per_unit[:3], 1), axis=0).astype(np.int64).tobytes())
+        before = len(self.links) - per_unit[3][0]
+        self.links.frombytes(links[per_unit[3][0] :].astype(np.int64).tobytes())
+        self.ends.frombytes((before + per_unit[3][1:]).astype(np.int64).tobytes())
+        texts = [list(map(str, x.tolist())) for x in (a, b)]
+        cuts = [[0, *np.searchsorted(x, common, "right").tolist()] for x in (a_ends, b_ends)]
+        groups = [f"{','.join(texts[0][i:j])}|{','.join(texts[1][k:m])}" for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        inside = per_unit[2].tolist()
+        self.groups += [";".join(groups[i:j]) for i, j in zip(inside, inside[1:])]
 
 
 @cache
@@ -173,23 +203,17 @@ def _aligned(a_file: str, b_file: str):
 def _bundle(own: Aligner, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if len(own.numbers) > REMEMBERED:
         own.forget()
-    numbers, documents = own.numbers, []
-    for text in part["text"]:
-        text = text.as_py()
-        units = UNIT.findall(f" {text}") if text else []
-        new = [x for x in dict.fromkeys(units) if x not in numbers]
-        if new:
-            own.learn(new)
-        documents.append(np.array([numbers[x] for x in units], np.int32))
-    sizes, ends = np.array(own.sizes, np.int64).reshape(-1, 3), np.array(own.ends)
-    rows = []
+    texts = (x.as_py() for x in part["text"])
+    documents = [np.array(list(map(own.numbers.__getitem__, UNIT.findall(f" {text}") if text else [])), np.int64) for text in texts]
+    own.learn()
+    sizes, ends, groups = np.array(own.sizes).reshape(-1, 3), np.array(own.ends), own.groups
+    changed, rows = np.array([x is None for x in groups], bool), []
     for i, units in enumerate(documents):
-        groups = [own.groups[x] for x in units.tolist()]
-        if None in groups:
-            groups, units = [], units[:0]
-            documents[i] = units
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+        if changed[units].any():
+            documents[i] = units = units[:0]
+        digest = hashlib.sha256(";".join(map(groups.__getitem__, units.tolist())).encode()).hexdigest() if len(units) else ""
         rows.append((*sizes[units].sum(0).tolist(), int((ends[units + 1] - ends[units]).sum()), digest))
+        units.sort()  # sums need no order, and sorted numbers take less space
     name = uuid.uuid4().hex
     used, places = np.unique(np.concatenate(documents), return_inverse=True)
     cuts = np.cumsum([0, *map(len, documents)])
