@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlytics.llm.staging import Staged
+from adlytics.llm.staging import Staged, free_name
 
 MIN_WORDS = 50
 #: Percent of the words that may lie in repeated windows of three words.
@@ -59,18 +59,25 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def frequent_lines(read: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``host``, ``line`` of lines in too many different documents of a host.
-    Documents with equal texts count once."""
-    lines = read.select("host", "version", F.explode("lines.line").alias("line"))
-    shared = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("with_line"))
-    return shared.where(F.col("with_line") > max_documents).select("host", "line")
+    """``host``, ``line`` of lines in too many different documents of a host, and
+    ``home``, the first document that has it. Documents with equal texts count once."""
+    lines = read.select("host", "version", "doc_id", F.explode("lines.line").alias("line"))
+    once = lines.groupBy("host", "line", "version").agg(F.min("doc_id").alias("doc_id"))
+    shared = once.groupBy("host", "line").agg(F.count("*").alias("with_line"), F.min(F.struct("doc_id", "version")).alias("first"))
+    return shared.where(F.col("with_line") > max_documents).select("host", "line", F.col("first.version").alias("home"))
 
 
 def _depletion(read: DataFrame, max_documents: int) -> DataFrame:
-    """``host``, ``version``, ``removed_words``, ``removed_lines`` of the texts that have frequent lines."""
+    """``host``, ``version``, ``removed_words`` and ``removed_lines`` of the texts that
+    have frequent lines, and ``foreign_words`` and ``foreign_lines``, those of them
+    that are at home elsewhere."""
     lines = read.select("host", "version", "doc_id", F.posexplode("lines").alias("place", "x")).select("host", "version", "place", "x.*")
     found = lines.join(frequent_lines(read, max_documents), ["host", "line"]).distinct()
-    return found.groupBy("host", "version").agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
+    foreign = F.col("version") != F.col("home")
+    return found.groupBy("host", "version").agg(
+        F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"),
+        F.coalesce(F.sum(F.when(foreign, F.col("words"))), F.lit(0)).alias("foreign_words"), F.collect_set(F.when(foreign, F.col("line"))).alias("foreign_lines"),
+    )
 
 
 def quality_report(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -90,22 +97,27 @@ def quality_report(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) ->
 
 
 def _judged(read: DataFrame, max_documents: int) -> DataFrame:
-    depleted = read.join(_depletion(read, max_documents), ["host", "version"], "left").fillna(0, ["removed_words"])
+    """Versions of one article have nearly all lines in common. The first one, where
+    these are at home, keeps them if it would be depleted otherwise."""
+    found = read.join(_depletion(read, max_documents), ["host", "version"], "left").fillna(0, ["removed_words", "foreign_words"])
+    enough = {x: F.col("n_words") - F.col(f"{x}_words") >= LEAST_LEFT * F.col("n_words") for x in ("removed", "foreign")}
+    at_home = ~enough["removed"] & enough["foreign"]
+    found = found.withColumns({f"removed_{x}": F.when(at_home, F.col(f"foreign_{x}")).otherwise(F.col(f"removed_{x}")) for x in ("words", "lines")})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return depleted.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("n_words") - F.col("removed_words") >= LEAST_LEFT * F.col("n_words"))
-    )
+    judged = found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough["removed"])
+    return judged.drop("foreign_words", "foreign_lines")
 
 
 def with_quality_rules(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """The documents that ``quality_report`` keeps, with all columns; ``text``
     lacks the lines that too many documents of the host have."""
     read = Staged(documents.sparkSession, "line-quality").keep(measured(documents))
+    host, version, removed = (free_name(documents, x) for x in ("_host", "_version", "_removed"))
     kept = _judged(read, max_documents).where("kept").select(
-        F.col("host").alias("_host"), F.col("version").alias("_version"), F.col("removed_lines").alias("_removed")
-    ).dropDuplicates(["_host", "_version"])
-    same = (F.coalesce(documents["source"], F.lit("")) == kept["_host"]) & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == kept["_version"])
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~x.rlike(NOT_SPACE) | ~F.array_contains("_removed", _line_hash(x))), "\n")
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left)
+        F.col("host").alias(host), F.col("version").alias(version), F.col("removed_lines").alias(removed)
+    ).dropDuplicates([host, version])
+    same = (F.coalesce(documents["source"], F.lit("")) == kept[host]) & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == kept[version])
+    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~x.rlike(NOT_SPACE) | ~F.array_contains(removed, _line_hash(x))), "\n")
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(left)
     # what is kept grows with the corpus, so it is never broadcast
     return documents.join(kept.hint("merge"), same).withColumn("text", text).select(*documents.columns)

@@ -21,12 +21,20 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``frame`` has it."""
+    taken = {x.lower() for x in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 class Staged:
-    """Writes tables below one new folder, which ``clear`` removes again."""
+    """Writes tables below one new folder."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark

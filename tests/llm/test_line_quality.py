@@ -46,3 +46,12 @@ def test_a_line_of_many_documents_goes_from_a_large_host_too(spark):
     rows += [(1000 + i, f"{own(1000 + i)}\nAll rights reserved", "other", "x") for i in range(10)]
     kept = {r.doc_id: r.text for r in with_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert kept == {i: own(i) if i < 400 else text for i, text, _, _ in rows}
+
+
+def test_one_of_many_versions_of_an_article_stays(spark):
+    # made up: twelve versions, each with one line of its own
+    lines = [" ".join(f"l{i}x{k}" for k in range(12)) for i in range(20)]
+    rows = [(i, "\n".join(lines[:i] + [f"version {i}"] + lines[i + 1 :]), "site", "x") for i in range(12)]
+    kept = with_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in kept] == [0]
+    assert set(lines[12:]) <= set(kept[0].text.split("\n"))
