@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlytics.llm.staging import Staged
+from adlytics.llm.staging import Staged, free_name
 
 WINDOW_WORDS = 10
 
@@ -100,11 +100,12 @@ def without_contaminated_spans(documents: DataFrame, benchmark: DataFrame) -> Da
     """All documents with all columns; ``text`` lacks the words inside windows
     found, each with what follows it up to the next word."""
     bad = contamination(documents, benchmark).where("size(spans) > 0")
-    bad = bad.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.expr(
-        "array_distinct(flatten(transform(spans, s -> sequence(s.at, s.at + s.length - 1))))").alias("_hit"))
-    same = documents["doc_id"].eqNullSafe(bad["_id"]) & (F.xxhash64(documents["text"]) == bad["_version"])
+    key, version, hit = (free_name(documents, x) for x in ("_id", "_version", "_hit"))
+    bad = bad.select(F.col("doc_id").alias(key), F.col("version").alias(version), F.expr(
+        "array_distinct(flatten(transform(spans, s -> sequence(s.at, s.at + s.length - 1))))").alias(hit))
+    same = documents["doc_id"].eqNullSafe(bad[key]) & (F.xxhash64(documents["text"]) == bad[version])
     word, gap = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
     pieces = F.regexp_extract_all("text", F.lit(f"{word}+{gap}*"), F.lit(0))
-    left = F.concat(F.regexp_extract("text", f"^{gap}*", 0), F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("_hit", i)), ""))
+    left = F.concat(F.regexp_extract("text", f"^{gap}*", 0), F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains(hit, i)), ""))
     joined = documents.join(bad, same, "left")
-    return joined.withColumn("text", F.when(F.col("_hit").isNull(), F.col("text")).otherwise(left)).select(*documents.columns)
+    return joined.withColumn("text", F.when(F.col(hit).isNull(), F.col("text")).otherwise(left)).select(*documents.columns)

@@ -13,7 +13,7 @@ from adlytics.llm import hashing
 from adlytics.llm.components import connected_components
 from adlytics.llm.passages import repeated_passages
 from adlytics.llm.similar_texts import candidate_groups, verified_links
-from adlytics.llm.staging import Staged
+from adlytics.llm.staging import Staged, free_name
 
 #: With 20 bands of 5 rows, a pair of similarity 0.8 shares none once in 3,000.
 BANDS, ROWS = 20, 5
@@ -75,14 +75,15 @@ def without_repeated_paragraphs(documents: DataFrame, percent: int = 80, min_wor
     removed = repeated_paragraphs(documents, percent, min_words).where("removed")
     line = F.when(F.col("whole_line"), F.col("part"))
     passage = F.when(~F.col("whole_line"), F.struct("word", "n_words"))
-    removed = removed.groupBy("doc_id").agg(F.collect_set(line).alias("_removed_parts"), F.collect_set(passage).alias("_removed_words"))
+    gone, blank = free_name(documents, "_removed_parts"), free_name(documents, "_removed_words")
+    removed = removed.groupBy("doc_id").agg(F.collect_set(line).alias(gone), F.collect_set(passage).alias(blank))
     # each word with the white space before it, and what follows the last one
     words = "regexp_extract_all(text, '[ \\\\t-\\\\r]*[^ \\\\t-\\\\r]+', 0)"
-    blanked = f"transform({words}, (w, i) -> if(exists(_removed_words, x -> i >= x.word and i < x.word + x.n_words), regexp_replace(w, '[^\\\\n]', ''), w))"
-    rest = f"if(size(_removed_words) = 0, text, concat(array_join({blanked}, ''), substr(text, length(array_join({words}, '')) + 1)))"
-    left = F.expr(f"array_join(filter(split({rest}, '\\n', -1), (line, i) -> not array_contains(_removed_parts, i)), '\\n')")
+    blanked = f"transform({words}, (w, i) -> if(exists({blank}, x -> i >= x.word and i < x.word + x.n_words), regexp_replace(w, '[^\\\\n]', ''), w))"
+    rest = f"if(size({blank}) = 0, text, concat(array_join({blanked}, ''), substr(text, length(array_join({words}, '')) + 1)))"
+    left = F.expr(f"array_join(filter(split({rest}, '\\n', -1), (line, i) -> not array_contains({gone}, i)), '\\n')")
     joined = documents.join(removed, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_removed_parts").isNull(), F.col("text")).otherwise(left)).select(documents.columns)
+    return joined.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(left)).select(documents.columns)
 
 
 def _long_lines(part: pa.RecordBatch, min_words: int):

@@ -8,6 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlytics.llm.staging import free_name
+
 #: Anything that could be a key or token.
 CANDIDATE = r"[A-Za-z0-9_+/=\\-]{16,}"
 
@@ -51,16 +53,16 @@ MASK = "[SECRET]"
 def _with_candidates(documents: DataFrame, name: str) -> DataFrame:
     """Adds an array of all candidates with their ``word``, the words ``before``
     and ``after`` it, and the features."""
-    words = "split(coalesce(text, ''), '[ \\\\t-\\\\r]+')"
-    places = f"filter(transform(_words, (w, i) -> if(length(w) >= 16 and w rlike '{CANDIDATE}', i, -1)), i -> i >= 0)"
+    split, words = "split(coalesce(text, ''), '[ \\\\t-\\\\r]+')", free_name(documents, "_words")
+    places = f"filter(transform({words}, (w, i) -> if(length(w) >= 16 and w rlike '{CANDIDATE}', i, -1)), i -> i >= 0)"
     near = (
-        f"flatten(transform({places}, i -> transform(regexp_extract_all(_words[i], '{CANDIDATE}', 0), v -> named_struct('value', v, 'word', _words[i], "
-        "'before', concat_ws(' ', get(_words, i - 2), get(_words, i - 1), substring_index(_words[i], v, 1)), "
-        "'after', concat_ws(' ', get(_words, i + 1), get(_words, i + 2))))))"
+        f"flatten(transform({places}, i -> transform(regexp_extract_all({words}[i], '{CANDIDATE}', 0), v -> named_struct('value', v, 'word', {words}[i], "
+        f"'before', concat_ws(' ', get({words}, i - 2), get({words}, i - 1), substring_index({words}[i], v, 1)), "
+        f"'after', concat_ws(' ', get({words}, i + 1), get({words}, i + 2))))))"
     )
     features = ", ".join(f"'{k}', cast({v} as double)" for k, v in FEATURES.items())
     described = f"transform({near}, x -> named_struct('value', x.value, 'before', x.before, {features}))"
-    return documents.withColumn("_words", F.expr(words)).withColumn(name, F.expr(described)).drop("_words")
+    return documents.withColumn(words, F.expr(split)).withColumn(name, F.expr(described)).drop(words)
 
 
 def known_findings(documents: DataFrame) -> DataFrame:
@@ -92,6 +94,7 @@ def forest_sql(findings: DataFrame, found: str = "x") -> str:
     chosen = chosen.select("label", *FEATURES).cache()
     labels = [r.label for r in chosen.select("label").distinct().collect()]
     if len(labels) < 2:
+        chosen.unpersist()
         return str(float(sum(labels)))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen)
     model = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(rows)
@@ -136,8 +139,9 @@ def secret_report(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def without_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All documents with all columns; each secret in ``text`` reads ``[SECRET]``."""
-    rows = _scored(documents, "_found")
+    found = free_name(documents, "_found")
+    rows = _scored(documents, found)
     # longer ones first: a secret may be part of another
-    values = f"array_sort(transform(filter(_found, x -> x.score >= {threshold}), x -> x.value), (a, b) -> length(b) - length(a))"
+    values = f"array_sort(transform(filter({found}, x -> x.score >= {threshold}), x -> x.value), (a, b) -> length(b) - length(a))"
     masked = F.expr(f"aggregate({values}, text, (rest, value) -> replace(rest, value, '{MASK}'))")
     return rows.withColumn("text", masked).select(*documents.columns)
