@@ -31,6 +31,7 @@ from adlytics.functions.numbers import decimal_identity_sql, finite_or_zero, int
 from adlytics.functions.sqltext import col, ident
 from adlytics.functions.ratios import positive_ratio_or_zero
 from adlytics.functions.text import UNKNOWN, clean_labels, missing_sql, missing_to_null, strip_sql
+from adlytics.sources.storage import Scratch
 
 # Ad export metric columns and their cleaned names, in output order.
 AD_METRICS = (
@@ -214,30 +215,31 @@ def zscore_flags(df: DataFrame, columns: dict[str, str], threshold: float = OUTL
     return df.withColumns(flags)
 
 
-def _dedup_stage(keys: DataFrame, materialize: bool) -> tuple[DataFrame, DataFrame]:
-    """Deduplicated rows and their dated subset. With ``materialize`` the
-    deduplicated rows (with the parsed date) are written once as a reliable
-    checkpoint in the shared work folder, so jobs that read the stages
+def _dedup_stage(keys: DataFrame, scratch: Scratch | None) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated rows and their dated subset. With ``scratch`` the deduplicated
+    rows (with the parsed date) are stored there once, so jobs that read the stages
     several times do not repeat the scan and the dedup shuffle."""
     dedup = drop_exact_duplicates(keys).withColumn("date", parse_day_first("report_date"))
-    if materialize:
-        from adlytics.sources.storage import checkpointed
-
-        dedup = checkpointed(dedup)
+    if scratch:
+        dedup = scratch.keep(dedup)
     return dedup, dedup.filter(F.col("date").isNotNull())
 
 
 def ads_from_dated(dated: DataFrame) -> DataFrame:
     """Cleaned ad table from dated comparison rows: labels, repaired metrics,
     row ratios, and outlier flags over all of ``dated``."""
-    repaired = add_row_metrics(ad_metric_repairs(dated))
-    flagged = zscore_flags(repaired, {"spend_inr": "is_unusual_spend", "cpc_inr": "is_unusual_cpc"})
+    return with_outlier_flags(ads_unflagged_from_dated(dated))
+
+
+def with_outlier_flags(unflagged: DataFrame) -> DataFrame:
+    """The cleaned ad table from its rows without outlier flags."""
+    flagged = zscore_flags(unflagged, {"spend_inr": "is_unusual_spend", "cpc_inr": "is_unusual_cpc"})
     return flagged.select(*CLEAN_AD_COLUMNS)
 
 
-def clean_ad_stages(raw: DataFrame, materialize: bool = False) -> CleaningStages:
+def clean_ad_stages(raw: DataFrame, scratch: Scratch | None = None) -> CleaningStages:
     """All cleaning stages of an ad export."""
-    dedup, dated = _dedup_stage(ad_dedup_projection(raw), materialize)
+    dedup, dated = _dedup_stage(ad_dedup_projection(raw), scratch)
     return CleaningStages(raw, dedup, dated, ads_from_dated(dated))
 
 
@@ -307,9 +309,9 @@ def shop_repairs(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return clean_labels(base, SHOP_LABELS, keep)
 
 
-def clean_shop_stages(raw: DataFrame, materialize: bool = False) -> CleaningStages:
+def clean_shop_stages(raw: DataFrame, scratch: Scratch | None = None) -> CleaningStages:
     """All cleaning stages of a shop export."""
-    dedup, dated = _dedup_stage(shop_dedup_projection(raw), materialize)
+    dedup, dated = _dedup_stage(shop_dedup_projection(raw), scratch)
     return CleaningStages(raw, dedup, dated, sales_from_dated(dated))
 
 

@@ -6,46 +6,48 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators.cleaning import CleaningStages, clean_ad_stages, clean_shop_stages
+from adlytics.operators.cleaning import CleaningStages, ads_unflagged_from_dated, clean_ad_stages, clean_shop_stages, with_outlier_flags
 from adlytics.operators.warehouse import Warehouse, build_warehouse
-from adlytics.sources.exports import ad_export, read_input, shop_export
-from adlytics.sources.storage import current_version, version_path, work_dir
+from adlytics.sources.exports import ad_export, read_input, shop_export, table_path
+from adlytics.sources.storage import Scratch, current_version, files_version, path_exists, shared_dir, version_path
 from adlytics.sources.warehouse_store import read_warehouse, write_warehouse
 
 
 @dataclass(frozen=True)
 class Pipeline:
-    """Cleaning stages of both exports and the warehouse built from them."""
+    """Cleaning stages of both exports."""
 
     ads: CleaningStages
     sales: CleaningStages
-    warehouse: Warehouse
 
 
-def pipeline(spark: SparkSession, source_dir: str, materialize: bool | str = False) -> Pipeline:
-    """Cleaning and warehouse of the exports in ``source_dir``.
+def pipeline(spark: SparkSession, source_dir: str, scratch: Scratch | None = None) -> Pipeline:
+    """Cleaning stages of the exports in ``source_dir``. They are lazy; jobs that
+    read them several times pass a ``scratch`` to store the deduplicated rows in."""
+    return Pipeline(clean_ad_stages(ad_export(spark, source_dir), scratch), clean_shop_stages(shop_export(spark, source_dir), scratch))
 
-    Lazy by default, for jobs that read the cleaned rows once. Jobs that
-    read them several times (audits, checks, multi-part summaries) pass
-    ``materialize=True``: the deduplicated rows of each export are then
-    checkpointed once in the shared work folder and every later pass starts
-    there. Jobs that need the outlier flags of ad rows pass ``"ads"``, since the
-    flags take a second pass over that export alone.
-    """
-    ads = clean_ad_stages(ad_export(spark, source_dir), materialize in (True, "ads"))
-    sales = clean_shop_stages(shop_export(spark, source_dir), materialize is True)
-    return Pipeline(ads, sales, build_warehouse(ads.clean, sales.clean))
 
+def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The stored warehouse of the exports in ``source_dir``.
 
-def warehouse(spark: SparkSession, source_dir: str, materialize: bool | str = False) -> Warehouse:
-    """Warehouse of the exports in ``source_dir`` (see :func:`pipeline`)."""
-    return pipeline(spark, source_dir, materialize).warehouse
+    The first job over an export loads it; all later ones, in this and in other
+    sessions, read what is stored, for as long as the exports' files stay the same.
+    """
+    exports = [table_path(source_dir, name) for name in ("ad_export", "shop_export")]
+    root = f"{shared_dir(spark)}/adlytics/served/{files_version(spark, exports)}"
+    if not path_exists(spark, f"{root}/_published"):
+        load_stored(spark, source_dir, root)
+    return read_warehouse(spark, root)
 
 
 def load_stored(spark: SparkSession, source_dir: str, root: str) -> tuple[Warehouse, str]:
     """Store the warehouse of the exports as a new published version under
-    ``root``. Returns the stored tables and the version."""
-    version = write_warehouse(warehouse(spark, source_dir, materialize=True), root)
+    ``root``. Returns the stored tables and the version. Each export is read and
+    cleaned once; dimensions, flags and facts then read the cleaned rows."""
+    scratch, lazy = Scratch(spark, "load"), pipeline(spark, source_dir)
+    ads, sales = scratch.keep(ads_unflagged_from_dated(lazy.ads.dated)), scratch.keep(lazy.sales.clean)
+    version = write_warehouse(build_warehouse(with_outlier_flags(ads), sales), root)
+    scratch.clear()
     return read_warehouse(spark, root, version), version
 
 
@@ -55,8 +57,8 @@ def request_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def default_output_root(spark: SparkSession, name: str) -> str:
-    """Stored-table root of a job under the shared work folder."""
-    return f"{work_dir(spark)}/adlytics/{name}"
+    """Where a job stores its tables, the same in every session."""
+    return f"{shared_dir(spark)}/adlytics/{name}"
 
 
 def store_and_reload(df: DataFrame, root: str, table: str, version: str) -> DataFrame:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators import checks, views
-from adlytics.plans.common import default_output_root, load_stored, pipeline, warehouse
+from adlytics.plans.cleaning_jobs import quality_report
+from adlytics.plans.common import default_output_root, load_stored, warehouse
 from adlytics.sources.exports import require_tables
-from adlytics.sources.storage import new_run_dir
-from adlytics.sources.warehouse_store import stored_fact
-from adlytics.operators.quality import quality_report as _quality
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,14 +28,13 @@ def dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad fact: one row per cleaned ad row, keyed to date and campaign, stored
     by report month."""
-    fact = warehouse(spark, source_dir, "ads").fact_campaign_performance
-    return stored_fact(fact, new_run_dir(spark, "fact_campaign_performance"))
+    return warehouse(spark, source_dir).fact_campaign_performance
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: one row per cleaned sales row, with net revenue, stored by
     report month."""
-    return stored_fact(warehouse(spark, source_dir).fact_sales, new_run_dir(spark, "fact_sales"))
+    return warehouse(spark, source_dir).fact_sales
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -63,18 +60,17 @@ def warehouse_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key, foreign-key and not-null violations of the star schema."""
-    return checks.constraint_check(warehouse(spark, source_dir, materialize=True))
+    return checks.constraint_check(warehouse(spark, source_dir))
 
 
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows from raw export through cleaning to the facts, per dataset."""
-    p = pipeline(spark, source_dir, materialize=True)
-    return checks.reconcile_row_counts(_quality(p.ads, p.sales), p.warehouse)
+    return checks.reconcile_row_counts(quality_report(spark, source_dir), warehouse(spark, source_dir))
 
 
 def reconcile_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and store revenue totals of the facts against every view."""
-    return checks.reconcile_spend_totals(warehouse(spark, source_dir, materialize=True))
+    return checks.reconcile_spend_totals(warehouse(spark, source_dir))
 
 
 def sales_by_brand_day(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -32,6 +33,26 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """Shared folder for tables that later sessions find again. It is the one that
+    ``spark.checkpoint.dir`` names; a session's own work folder lies below it."""
+    own = work_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own.rsplit("/", 1)[0]).rstrip("/")
+
+
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the present content of files and folders: another one as soon as
+    a file is added, removed or written again."""
+    found = []
+    for path in paths:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(target, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the file system that ``path`` belongs to has it. A failed look-up
     raises; it never counts as absence."""

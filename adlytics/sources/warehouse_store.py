@@ -60,13 +60,6 @@ def write_fact(df, path: str) -> None:
     )
 
 
-def stored_fact(df, path: str):
-    """The fact as it reads after ``write_fact`` to ``path``."""
-    write_fact(df, path)
-    schema = T.StructType([*df.schema.fields, T.StructField(MONTH_PARTITION, T.DateType())])
-    return df.sparkSession.read.schema(schema).parquet(path).select(df.columns)
-
-
 def write_warehouse(wh: Warehouse, root: str) -> str:
     """Write all five tables as a new version under ``root`` and publish it.
     Returns the version id."""
