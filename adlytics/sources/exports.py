@@ -8,6 +8,9 @@ that no type inference runs over the data.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,58 +103,70 @@ SHOP_CSV_HEADERS = {
 }
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType, headers: dict) -> DataFrame:
-    """Header CSV files, every cell as text. Known spreadsheet headers are
-    renamed, and each row gets the name and modification time of its file as
-    ``export_file`` and ``loaded_at``. A missing export column that
-    reports use raises, as does a
-    file whose columns are in another order than the first one's."""
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    df = df.withColumnsRenamed({h: c for h, c in headers.items() if h in df.columns})
-    meta = {
-        "export_file": F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1),
-        "loaded_at": F.col("_metadata.file_modification_time"),
-    }
-    absent = [f.name for f in schema.fields if f.name not in (*meta, *df.columns, *OPTIONAL_COLUMNS)]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    cols = []
-    for field in schema.fields:
-        if field.name in meta:
-            cols.append(meta[field.name].cast(field.dataType).alias(field.name))
-        elif field.name in df.columns:
-            cols.append(F.col(field.name).cast("string"))
-        else:
-            cols.append(F.lit(None).cast("string").alias(field.name))
-    return df.select(*cols)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, headers: dict | None = None) -> DataFrame:
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path`` by their header rows. Only the first line of each
+    file is read for that."""
+    java, target, found = spark._jvm.java.io, spark._jvm.org.apache.hadoop.fs.Path(path), {}
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = system.listFiles(target, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith(("_", ".")):
+            continue
+        reader = java.BufferedReader(java.InputStreamReader(system.open(file), "UTF-8"))
+        line = reader.readLine() or ""
+        reader.close()
+        found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]), ())), []).append(file.toString())
+    return found
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, headers: dict, multi_line: bool) -> DataFrame:
+    """Header CSV files, every cell as text, found by the names in each file's own
+    header. Known spreadsheet headers are renamed. ``export_file`` and ``loaded_at``
+    come from folders named after them (``export_file=...``), or else are the name
+    and the modification time of the file.
+
+    Files of one header are scanned together. A file that lacks an export column that
+    reports use raises, and so does a row of another length than its header."""
+    parts = []
+    for header, files in _headers(spark, path).items():
+        names = [headers.get(x, x) for x in header]
+        absent = [f.name for f in schema.fields if f.name not in (*LANDING_COLUMNS, *names, *OPTIONAL_COLUMNS)]
+        if absent:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(absent)}")
+        in_folders = [x for x in LANDING_COLUMNS if f"/{x}=" in files[0]]
+        cells = [T.StructField(x, T.StringType()) for x in names] + [schema[x] for x in in_folders]
+        scan = spark.read.schema(T.StructType(cells)).option("header", True).option("escape", '"').option("multiLine", multi_line)
+        rows = scan.option("mode", "FAILFAST").option("basePath", path).csv(files)
+        meta = {
+            "export_file": F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1),
+            "loaded_at": F.col("_metadata.file_modification_time"),
+        }
+        parts.append(rows.select(*[
+            (F.col(f.name) if f.name in (*names, *in_folders) else meta.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, headers: dict, multi_line: bool) -> DataFrame:
     if fmt == "csv":
-        return _read_csv(spark, path, schema, headers or {})
+        return _read_csv(spark, path, schema, headers, multi_line)
     df = spark.read.parquet(path)
     wanted = [f.name for f in schema.fields if f.name in df.columns]
     return df.select(*wanted)
 
 
-def read_ad_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_ad_export(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Scan an ad export (one Parquet table, or CSV files with spreadsheet
-    or column-name headers)."""
-    return _read(spark, path, AD_EXPORT_SCHEMA, fmt, AD_CSV_HEADERS)
+    or column-name headers in any order). Large CSV files are read by several tasks,
+    unless ``multi_line`` says that cells may hold line breaks."""
+    return _read(spark, path, AD_EXPORT_SCHEMA, fmt, AD_CSV_HEADERS, multi_line)
 
 
-def read_shop_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a web-shop export (one Parquet table, or CSV files with
-    spreadsheet or column-name headers)."""
-    return _read(spark, path, SHOP_EXPORT_SCHEMA, fmt, SHOP_CSV_HEADERS)
+def read_shop_export(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+    """Scan a web-shop export, as :func:`read_ad_export` does an ad export."""
+    return _read(spark, path, SHOP_EXPORT_SCHEMA, fmt, SHOP_CSV_HEADERS, multi_line)
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Exports delivered as CSV with spreadsheet headers."""
 
 import csv
+import datetime as dt
+
+import pytest
 
 from adlytics.operators.cleaning import clean_ad_stages, clean_shop_stages
+from adlytics.plans import cleaning_jobs
 from adlytics.sources.exports import read_ad_export, read_shop_export
 from builders import MICRO_ADS, MICRO_SALES
 
@@ -36,3 +40,33 @@ def test_csv_sales(spark, tmp_path):
     _write(folder / "Raw_Shopify_Sales.csv", SHOP_HEADER, MICRO_SALES)
     stages = clean_shop_stages(read_shop_export(spark, str(folder), fmt="csv"))
     assert sorted(r.order_id for r in stages.clean.collect()) == ["5001", "5003", "5004", "Unknown"]
+
+
+def test_columns_are_found_by_name_and_files_reported(spark, tmp_path):
+    # the same made-up rows with turned columns, and two more rows
+    ads, sales = tmp_path / "ads", tmp_path / "sales"
+    for folder, header, rows in ((ads, AD_HEADER, MICRO_ADS), (sales, SHOP_HEADER, MICRO_SALES)):
+        for day, turn, own in (("2026-01-02", 0, rows), ("2026-01-03", 3, [*rows, rows[0][:5] + ("7",) + rows[0][6:], rows[-1]])):
+            name = folder / f"export_file={day}.csv" / f"loaded_at={day} 00%3A00%3A00"
+            name.mkdir(parents=True)
+            _write(name / "part.csv", header[turn:] + header[:turn], [r[turn:] + r[:turn] for r in own])
+    found = {(r.dataset, r.export_file): r for r in cleaning_jobs.load_csv_exports(spark, str(ads), str(sales), str(tmp_path / "stored")).collect()}
+    counts = {k: tuple(r)[3:] for k, r in found.items()}
+    assert counts == {
+        ("ads", "2026-01-02.csv"): (10, 9, 1, 2, 7, 2800.0), ("ads", "2026-01-03.csv"): (12, 1, 11, 0, 1, 7.0),
+        ("sales", "2026-01-02.csv"): (6, 5, 1, 1, 4, 3000.0), ("sales", "2026-01-03.csv"): (8, 1, 7, 0, 1, 7.0),
+    }
+    assert found["ads", "2026-01-03.csv"].loaded_at == dt.datetime(2026, 1, 3)
+
+
+def test_missing_column_and_broken_row(spark, tmp_path):
+    _write(tmp_path / "a.csv", AD_HEADER[1:], [r[1:] for r in MICRO_ADS])
+    with pytest.raises(ValueError, match="data_source_name"):
+        read_ad_export(spark, str(tmp_path), fmt="csv")
+    folder = tmp_path / "line"
+    folder.mkdir()
+    row = ("brand\na", *MICRO_ADS[0][1:])  # a line break inside a cell, made up for the test
+    _write(folder / "b.csv", AD_HEADER, [row])
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_ad_export(spark, str(folder), fmt="csv").collect()
+    assert read_ad_export(spark, str(folder), fmt="csv", multi_line=True).first().data_source_name == "brand\na"
