@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.operators import allocation, insights
+from adlytics.operators import allocation, campaigns, insights, store
 from adlytics.plans.common import request_table, warehouse
 
 # A typical analyst question: spend, value and ROAS per brand and region.
@@ -64,17 +64,17 @@ def list_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top flagged ad rows for every saved alert request."""
-    return insights.anomaly_alerts_for_requests(warehouse(spark, source_dir, "ads"), request_table(spark, source_dir, "alert_requests"))
+    return insights.anomaly_alerts_for_requests(warehouse(spark, source_dir), request_table(spark, source_dir, "alert_requests"))
 
 
 def anomaly_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged rows and spend per brand and region, ranked."""
-    return insights.anomaly_digest(warehouse(spark, source_dir, "ads"))
+    return insights.anomaly_digest(warehouse(spark, source_dir))
 
 
 def flagged_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaigns with flagged rows, with counts."""
-    return insights.flagged_campaigns(warehouse(spark, source_dir, "ads"))
+    return insights.flagged_campaigns(warehouse(spark, source_dir))
 
 
 def worst_cpc_campaign(spark: SparkSession, source_dir: str, year: int = 2026, month: int = 1) -> DataFrame:
@@ -155,7 +155,7 @@ def campaign_detail_by_brand(spark: SparkSession, source_dir: str, name: str = A
 def anomaly_alerts_by_month(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """For the monthly review: all flagged ad rows of one month per saved request."""
     requests = request_table(spark, source_dir, "alert_requests")
-    return insights.anomaly_alerts_of_month(warehouse(spark, source_dir, "ads"), requests, month)
+    return insights.anomaly_alerts_of_month(warehouse(spark, source_dir), requests, month)
 
 
 def filter_performance_by_region(
@@ -168,5 +168,32 @@ def filter_performance_by_region(
     min_roas: float = 1.0,
 ) -> DataFrame:
     """The wide ad view for one brand, region and period from a least ROAS on."""
-    sliced = warehouse(spark, source_dir, "ads")
+    sliced = warehouse(spark, source_dir)
     return insights.filter_performance(sliced, brand, date_from, date_to, min_roas=min_roas, region=region)
+
+
+def campaign_word_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ad results by the words of campaign names: which audiences, offers and
+    themes pay off across campaigns."""
+    return campaigns.campaign_word_performance(warehouse(spark, source_dir))
+
+
+def unusual_campaign_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a campaign left its own recent range of spend or cost per click."""
+    return campaigns.unusual_campaign_days(warehouse(spark, source_dir))
+
+
+def forecast_campaign_roas(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Each campaign's expected return on ad spend in a month, to decide which keep
+    their budget, beside what the month brought."""
+    return campaigns.forecast_campaign_roas(warehouse(spark, source_dir), month)
+
+
+def returns_by_sale_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What share of a month's sales has come back after each further month."""
+    return store.returns_by_sale_month(warehouse(spark, source_dir))
+
+
+def spend_sales_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After how many days a brand's store sales follow its ad spend."""
+    return store.spend_sales_lag(warehouse(spark, source_dir))

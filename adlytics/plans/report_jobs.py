@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators import measures, reports, restatement
@@ -40,7 +42,7 @@ def late_data_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row executive summary with the month-earlier spend change."""
-    return measures.executive_kpis(warehouse(spark, source_dir, materialize=True))
+    return measures.executive_kpis(warehouse(spark, source_dir))
 
 
 def monthly_spend_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,3 +113,17 @@ def campaign_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
 def audience_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row audience card: conversion rate, CPM and CTR."""
     return reports.audience_kpis(warehouse(spark, source_dir))
+
+
+def selected_measures(
+    spark: SparkSession,
+    source_dir: str,
+    names: tuple[str, ...] = ("total_spend", "total_conversions", "cpc", "roas", "spend_share"),
+    by: tuple[str, ...] = ("brand", "year", "month"),
+    **filters,
+) -> DataFrame:
+    """Any measures by any dimension columns under any filters; by default how each
+    brand did in India per month of the first quarter of 2026, and what share of its
+    spend went there."""
+    chosen = filters or {"region": "India", "date_from": dt.date(2026, 1, 1), "date_to": dt.date(2026, 3, 31)}
+    return measures.measures(warehouse(spark, source_dir), names, by, **chosen)
