@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.functions.dates import calendar_columns, parse_day_first
-from adlytics.operators.cleaning import OUTLIER_Z, ad_dedup_projection, ads_unflagged_from_dated, shop_dedup_projection, shop_repairs
+from adlytics.operators.cleaning import (
+    CLEAN_AD_COLUMNS, CLEAN_SHOP_COLUMNS, OUTLIER_Z, ad_dedup_projection, ads_unflagged_from_dated, shop_dedup_projection, shop_repairs,
+)
 from adlytics.operators.numbering import number_rows
 from adlytics.operators.warehouse import AD_DETAIL_COLUMNS, DIM_DATE_COLUMNS, FACT_CAMPAIGN_COLUMNS, FACT_SALES_COLUMNS, SALES_DETAIL_COLUMNS, Warehouse
 from adlytics.sources.storage import Scratch, path_exists
@@ -62,6 +64,8 @@ class LandedWarehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        #: The committed batches while a run builds on them.
+        self._before: list[int] | None = None
 
     # -- what is stored
 
@@ -71,10 +75,13 @@ class LandedWarehouse:
 
     def stored(self, table: str) -> DataFrame:
         """All rows of the committed batches of a table."""
-        batches = [r.batch for r in self.ledger().select("batch").distinct().collect()]  # one number per run
+        batches = self._before if self._before is not None else self._committed()
         parts = ", batch bigint" + (", report_month date" if table in FACTS else "")
         return self._read(table, TABLES[table] + parts).where(F.col("batch").isin(batches))
 
+    def _committed(self) -> list[int]:
+        return [r.batch for r in self.ledger().select("batch").distinct().collect()]  # one number per run
+
     def _read(self, table: str, schema: str) -> DataFrame:
         path = f"{self.root}/{table}"
         return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
@@ -117,9 +124,25 @@ class LandedWarehouse:
             sales_detail=lambda: sales.join(channel, "channel_id").select(*SALES_DETAIL_COLUMNS, "report_month"),
         )
 
-    def _flags(self) -> dict[str, Column]:
-        """Whether a row's spend and cost per click are outliers among all ad rows."""
-        batches = self.stored("moments").where("n > 0").collect()  # a row per run
+    def clean_ads(self) -> DataFrame:
+        """The cleaned ad table: what one cleaning of all files done would give."""
+        return self.warehouse().ads().withColumnRenamed("date_id", "date").select(*CLEAN_AD_COLUMNS)
+
+    def clean_sales(self) -> DataFrame:
+        """The cleaned sales table."""
+        return self.warehouse().sales().withColumnRenamed("date_id", "date").select(*CLEAN_SHOP_COLUMNS)
+
+    def alerts_of(self, batch: int) -> DataFrame:
+        """The ad rows of a batch that were outliers among all rows up to then."""
+        rows = self.stored("ad_facts").where(F.col("batch") == batch).withColumns(self._flags(batch)).where("is_unusual_spend + is_unusual_cpc > 0")
+        kind = F.when(F.col("is_unusual_spend") == 1, "spend").otherwise("cpc").alias("alert_type")
+        return rows.join(self.stored("campaigns").drop("batch"), "campaign_id").select(*AD_DETAIL_COLUMNS, kind)
+
+    def _flags(self, until: int | None = None) -> dict[str, Column]:
+        """Whether a row's spend and cost per click are outliers among all ad rows,
+        or among those of the batches up to ``until``."""
+        moments = self.stored("moments").where("n > 0")
+        batches = (moments.where(F.col("batch") <= until) if until else moments).collect()  # a row per run
         total, flags = sum(b.n for b in batches), {}
         for measure, flag in zip(MEASURES, ("is_unusual_spend", "is_unusual_cpc"), strict=True):
             mean = sum(b.n * b[f"{measure}_mean"] for b in batches) / max(total, 1)
@@ -147,19 +170,27 @@ class LandedWarehouse:
             files[dataset] = [(dataset, r.export_file, r.loaded_at) for r in names.collect()]  # a name per new file
         if not any(files.values()):
             return None
-        batch, scratch = time.time_ns(), Scratch(self.spark, "landed-warehouse")
-        new_ads = scratch.keep(self._new_ads(ads.where(F.col("export_file").isin([x[1] for x in files["ads"]]))))
-        new_sales = scratch.keep(self._new_sales(sales.where(F.col("export_file").isin([x[1] for x in files["sales"]]))))
-        campaigns = self._with_new_members(new_ads, "campaigns", "campaign_id", CAMPAIGN, batch)
-        channels = self._with_new_members(new_sales, "channels", "channel_id", CHANNEL, batch)
-        self._write_facts("ad_facts", "perf_id", new_ads.join(campaigns, list(CAMPAIGN)), batch)
-        self._write_facts("sales_facts", "sale_id", new_sales.join(channels, list(CHANNEL)), batch)
-        self._write("moments", _moments(new_ads), batch)
-        self._write("daily_totals", self._changed_days(new_ads, new_sales), batch)
-        days = new_ads.select(F.col("date").alias("date_id")).union(new_sales.select("date")).distinct()
-        days = days.join(self.stored("dates").select("date_id"), "date_id", "left_anti")
-        self._write("dates", days.withColumns(calendar_columns(F.col("date_id"))), batch)
-        self._commit(files["ads"] + files["sales"], batch)
+        new = [rows.where(F.col("export_file").isin([x[1] for x in files[dataset]])) for dataset, rows in (("ads", ads), ("sales", sales))]
+        return self.fold(*new, files["ads"] + files["sales"])
+
+    def fold(self, ads: DataFrame, sales: DataFrame, files: list[tuple]) -> int:
+        """Store what is new in export rows as one batch, and enter where they came
+        from (``dataset``, ``export_file``, ``loaded_at``) in the ledger."""
+        batch, scratch, self._before = time.time_ns(), Scratch(self.spark, "landed-warehouse"), self._committed()
+        try:
+            new_ads, new_sales = scratch.keep(self._new_ads(ads)), scratch.keep(self._new_sales(sales))
+            campaigns = self._with_new_members(new_ads, "campaigns", "campaign_id", CAMPAIGN, batch)
+            channels = self._with_new_members(new_sales, "channels", "channel_id", CHANNEL, batch)
+            self._write_facts("ad_facts", "perf_id", new_ads.join(campaigns, list(CAMPAIGN)), batch)
+            self._write_facts("sales_facts", "sale_id", new_sales.join(channels, list(CHANNEL)), batch)
+            self._write("moments", _moments(new_ads), batch)
+            self._write("daily_totals", self._changed_days(new_ads, new_sales), batch)
+            days = new_ads.select(F.col("date").alias("date_id")).union(new_sales.select("date")).distinct()
+            days = days.join(self.stored("dates").select("date_id"), "date_id", "left_anti")
+            self._write("dates", days.withColumns(calendar_columns(F.col("date_id"))), batch)
+            self._commit(files, batch)
+        finally:
+            self._before = None
         scratch.clear()
         return batch
 

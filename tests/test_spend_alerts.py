@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adlytics.streaming.alerts import run_spend_alerts
+from adlytics.streaming.landed_streams import spend_alerts
 from builders import ad_rows
 
 
@@ -16,18 +16,19 @@ def test_later_files_are_judged_by_all_rows_so_far(spark, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     usual = [(f"campaign {i}", "100") for i in range(20)]
     _land(spark, landing, usual)
-    assert run_spend_alerts(spark, landing, work).count() == 0
+    assert spend_alerts(spark, landing, work).count() == 0
     # alone in its file, the high row would have a deviation of 0
     _land(spark, landing, [("campaign x", "10000"), usual[0]])
-    raised = run_spend_alerts(spark, landing, work).collect()
+    raised = spend_alerts(spark, landing, work).collect()
     assert [(r.campaign_name, r.spend_inr, r.is_unusual_spend, r.is_unusual_cpc) for r in raised] == [("Campaign X", 10000.0, 1, 1)]
 
 
 def test_unreadable_statistics_stop_the_stream(spark, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     _land(spark, landing, [("campaign 1", "100")])
-    run_spend_alerts(spark, landing, work)
-    (tmp_path / "work" / "moments" / "batch_id=0" / "part-broken.parquet").write_text("not a table")
+    spend_alerts(spark, landing, work)
+    [batch] = (tmp_path / "work" / "warehouse" / "moments").iterdir()
+    (batch / "part-broken.parquet").write_text("not a table")
     _land(spark, landing, [("campaign 2", "100")])
     with pytest.raises(StreamingQueryException):
-        run_spend_alerts(spark, landing, work)
+        spend_alerts(spark, landing, work)
