@@ -54,19 +54,21 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     The windows of the benchmark are broadcast if their number is within
     ``BROADCAST_WINDOWS``. Documents are read once: every window's hash is looked
     up, the words of a hit are compared, and only hits and a row per document go
-    through the shuffle.
+    through the shuffle. With more windows the hashes of all places are shuffled, and
+    hits then meet the words of their document.
     """
     windows = Staged(documents.sparkSession, "benchmark-windows").keep(benchmark_windows(benchmark))
     lengths = sorted(row.length for row in windows.select("length").distinct().collect())
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    few = windows.count() <= BROADCAST_WINDOWS
     read = documents.select("doc_id", F.xxhash64("text").alias("version"), normal_words("text").alias("words"))
     read = read.select("*", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("at", "word")).drop("word")
     # most benchmarks have windows of one length only
     hashes = ", ".join(_window_hash(length, "at") for length in lengths or [WINDOW_WORDS])
     at = read.withColumn("hash", F.explode(F.expr(f"array({hashes})")))
+    if not few:
+        return _joined(documents, at.where("at is not null").select("doc_id", "version", "at", "hash").join(windows, "hash"))
     same = "passage = array_join(slice(words, at + 1, length), ' ')"
-    hits = at.join(windows, "hash", "left").withColumn("hit", F.expr(f"coalesce({same}, false)"))
+    hits = at.join(F.broadcast(windows), "hash", "left").withColumn("hit", F.expr(f"coalesce({same}, false)"))
     return (
         hits.where("hit or at = 0 or at is null").groupBy("doc_id", "version")
         .agg(
@@ -77,6 +79,19 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _joined(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``contamination`` from places whose hashes are those of windows."""
+    found = found.groupBy(F.col("doc_id").alias("key"), F.col("version").alias("text_version")).agg(F.collect_set(F.struct("at", "length", "passage", "items")).alias("found"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), normal_words("text").alias("words")).dropDuplicates(["doc_id", "version"])
+    same = texts["doc_id"].eqNullSafe(found["key"]) & (texts["version"] == found["text_version"])
+    hits = "filter(coalesce(found, array()), x -> x.passage = array_join(slice(words, x.at + 1, x.length), ' '))"
+    return texts.join(found, same, "left").withColumn("hits", F.expr(hits)).select(
+        "doc_id", "version", F.size("words").cast("bigint").alias("n_words"),
+        F.expr("array_distinct(transform(hits, x -> named_struct('at', x.at, 'length', x.length)))").alias("spans"),
+        F.expr("array_sort(array_distinct(flatten(transform(hits, x -> x.items))))").alias("items"),
+    )
+
+
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a window
     found), ``n_items``, ``items_sha256`` (of the item ids, sorted as strings and
