@@ -17,8 +17,9 @@ WINDOW, STRIDE = 32, 24
 HIDDEN, INPUT = 8, 12
 WORD_ROWS, CHARACTER_ROWS = 1 << 14, 1 << 12
 
-#: Bounds of the sample that the network is trained on.
-TEXTS_PER_LABEL, CHARACTERS = 1500, 10_000
+#: Bounds of the sample that the network is trained on. Only texts of book length
+#: are cut, since the passage that makes a text toxic may stand anywhere in it.
+TEXTS_PER_LABEL, CHARACTERS = 1500, 1_000_000
 
 #: Separators of words: all ASCII but letters and digits.
 SEPARATORS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])

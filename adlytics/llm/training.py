@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -15,8 +17,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int, cha
     the hash gives. Null labels and texts are left out.
     """
     drawn = labels.where("label is not null").select("doc_id", "label", F.xxhash64("doc_id", F.lit(11)).alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= per_label).drop("rank")
+    kinds = [r.label for r in drawn.select("label").distinct().collect()]
+    # each task passes on no more than it may have to give
+    chosen = [drawn.where(F.col("label") == x).orderBy("draw", "doc_id").limit(per_label) for x in kinds]
+    drawn = reduce(DataFrame.union, chosen, drawn.limit(0))
     place = F.expr(f"cast(1 + pmod(draw, greatest(length(text) - {characters}, 0) + 1) as int)")
     texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return sorted(texts.select("label", F.substr("text", place, F.lit(characters)).alias("text")).collect(), key=lambda x: (str(x.label), x.text))
