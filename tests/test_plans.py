@@ -3,6 +3,8 @@ rows, filters pushed into the scan."""
 
 import pytest
 
+from adlytics.operators.cleaning import clean_ad_stages
+from adlytics.sources.exports import ad_export
 from jobs import job
 
 CHECKED = ["kpi_summary", "monthly_performance", "flexible_performance", "measures_by_slicer", "clean_ad_export",
@@ -20,9 +22,11 @@ def test_no_python_udf(spark, small_dir, name):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_dedup_keeps_partitioned_exchange(spark, small_dir):
-    plan = _plan(job("kpi_summary")(spark, small_dir))
-    assert "SinglePartition" not in plan.split("Scan parquet")[0] or "hashpartitioning" in plan
+def test_rows_are_deduplicated_in_parallel_and_before_the_shuffle(spark, small_dir):
+    plan = _plan(clean_ad_stages(ad_export(spark, small_dir)).deduplicated)
+    exchanges = [line for line in plan.splitlines() if " Exchange " in line]
+    assert len(exchanges) == 1 and "hashpartitioning" in exchanges[0]
+    assert "HashAggregate" in plan.split(exchanges[0])[1]
 
 
 def test_date_filter_reaches_scan_of_stored_fact(spark, small_dir, tmp_path):
