@@ -48,10 +48,11 @@ def register_views(wh: Warehouse) -> list[str]:
     return sorted(frames)
 
 
-def run_sql(spark: SparkSession, sql: str, limit: int | None = AD_HOC_LIMIT) -> DataFrame:
+def run_sql(spark: SparkSession, sql: str, limit: int | None = AD_HOC_LIMIT, parameters: dict | None = None) -> DataFrame:
     """Run analyst SQL over registered views, capped at ``limit`` rows
-    (``None`` for no cap). Errors are raised, not returned."""
-    df = spark.sql(sql)
+    (``None`` for no cap). ``:name`` in the text stands for a value of
+    ``parameters``, whatever characters it has. Errors are raised, not returned."""
+    df = spark.sql(sql, args=parameters)
     return df.limit(limit) if limit is not None else df
 
 

@@ -23,10 +23,13 @@ ORDER BY spend_inr DESC, brand, region
 """
 
 
-def ad_hoc_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_AD_HOC_SQL, limit: int | None = insights.AD_HOC_LIMIT) -> DataFrame:
-    """Run analyst SQL over the warehouse tables and views (at most ``limit`` rows)."""
+def ad_hoc_sql(
+    spark: SparkSession, source_dir: str, sql: str = DEFAULT_AD_HOC_SQL, limit: int | None = insights.AD_HOC_LIMIT, parameters: dict | None = None
+) -> DataFrame:
+    """Run analyst SQL over the warehouse tables and views (at most ``limit`` rows),
+    with named parameters."""
     insights.register_views(warehouse(spark, source_dir))
-    return insights.run_sql(spark, sql, limit)
+    return insights.run_sql(spark, sql, limit, parameters)
 
 
 def filter_performance(

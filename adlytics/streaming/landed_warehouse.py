@@ -20,6 +20,7 @@ no fact is rewritten for them.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,14 +54,15 @@ TABLES = {
     "campaigns": "campaign_id bigint, brand string, campaign_name string, region string, status string, first_loaded_at timestamp",
     "channels": "channel_id bigint, brand string, sales_channel string, first_loaded_at timestamp",
     "dates": "date_id date, day_of_week int, week int, month int, month_name string, quarter int, year int",
-    "daily_totals": f"date date, brand string, region string, ad_rows bigint, {_doubles(*AD_SUMS)}, sales_rows bigint, {_doubles(*SALES_SUMS)}, last_changed_at timestamp",
+    "daily_totals": f"date date, brand string, region string, ad_rows bigint, {_doubles(*AD_SUMS)}, sales_rows bigint, {_doubles(*SALES_SUMS)}, last_changed_at timestamp, campaigns binary",
     "moments": f"n bigint, {_doubles(*(f'{m}_{x}' for m in MEASURES for x in ('mean', 'm2')))}",
 }
 FACTS = ("ad_facts", "sales_facts")
 
 
 class LandedWarehouse:
-    """The warehouse stored under ``root``, a folder that all executors share."""
+    """The warehouse stored under ``root``, a folder that all executors share. One
+    run at a time may add to it; any number of readers see what is committed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -89,6 +91,17 @@ class LandedWarehouse:
     def daily_totals(self) -> DataFrame:
         """Ad and sales totals per ``date``, ``brand`` and ``region``, 0 where there
         are no rows, and when the latest of their rows arrived."""
+        return self._days().drop("campaigns")
+
+    def active_campaigns(self, first: dt.date, last: dt.date, by: tuple[str, ...] = ("brand",)) -> DataFrame:
+        """About how many campaign names had ad rows from ``first`` to ``last``, by
+        brand, region or date. Each day keeps a small sketch of its names; the sketches
+        of any days can be joined, so no fact is read."""
+        days = self._days().where((F.col("date") >= first) & (F.col("date") <= last) & (F.col("ad_rows") > 0))
+        return days.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("campaigns")).alias("active_campaigns"))
+
+    def _days(self) -> DataFrame:
+        """The newest totals of each day."""
         totals = self.stored("daily_totals")
         newest = totals.groupBy("date").agg(F.max("batch").alias("batch"))
         return totals.join(newest, ["date", "batch"]).drop("batch")
@@ -176,7 +189,8 @@ class LandedWarehouse:
     def fold(self, ads: DataFrame, sales: DataFrame, files: list[tuple]) -> int:
         """Store what is new in export rows as one batch, and enter where they came
         from (``dataset``, ``export_file``, ``loaded_at``) in the ledger."""
-        batch, scratch, self._before = time.time_ns(), Scratch(self.spark, "landed-warehouse"), self._committed()
+        scratch, self._before = Scratch(self.spark, "landed-warehouse"), self._committed()
+        batch = max([time.time_ns(), *[x + 1 for x in self._before]])  # batches ascend even if a clock goes back
         try:
             new_ads, new_sales = scratch.keep(self._new_ads(ads)), scratch.keep(self._new_sales(sales))
             campaigns = self._with_new_members(new_ads, "campaigns", "campaign_id", CAMPAIGN, batch)
@@ -247,13 +261,13 @@ class LandedWarehouse:
     def _changed_days(self, ads: DataFrame, sales: DataFrame) -> DataFrame:
         """The totals of all days that have new rows."""
         missing = {x: F.lit(0.0) for x in SALES_SUMS} | {"sales_rows": F.lit(0).cast("bigint")}
-        new_ads = ads.groupBy(*DAY).agg(F.count("*").alias("ad_rows"), *[F.sum(x).alias(x) for x in AD_SUMS], F.max("loaded_at").alias("last_changed_at")).withColumns(missing)
-        missing = {x: F.lit(0.0) for x in AD_SUMS} | {"ad_rows": F.lit(0).cast("bigint")}
+        new_ads = ads.groupBy(*DAY).agg(F.count("*").alias("ad_rows"), *[F.sum(x).alias(x) for x in AD_SUMS], F.max("loaded_at").alias("last_changed_at"), F.hll_sketch_agg("campaign_name").alias("campaigns")).withColumns(missing)
+        missing = {x: F.lit(0.0) for x in AD_SUMS} | {"ad_rows": F.lit(0).cast("bigint"), "campaigns": F.lit(None).cast("binary")}
         new_sales = sales.groupBy(*DAY).agg(F.count("*").alias("sales_rows"), *[F.sum(x).alias(x) for x in SALES_SUMS], F.max("loaded_at").alias("last_changed_at")).withColumns(missing)
         added = new_ads.unionByName(new_sales)
-        before = self.daily_totals().join(added.select("date").distinct(), "date", "left_semi")
+        before = self._days().join(added.select("date").distinct(), "date", "left_semi")
         sums = [F.sum(x).alias(x) for x in ("ad_rows", *AD_SUMS, "sales_rows", *SALES_SUMS)]
-        return before.unionByName(added).groupBy(*DAY).agg(*sums, F.max("last_changed_at").alias("last_changed_at"))
+        return before.unionByName(added).groupBy(*DAY).agg(*sums, F.max("last_changed_at").alias("last_changed_at"), F.hll_union_agg("campaigns").alias("campaigns"))
 
 
 def _moments(ads: DataFrame) -> DataFrame:

@@ -64,6 +64,13 @@ def test_monthly_reports_from_daily_totals(grown, whole):
     assert rows(views.region_performance_of_days(grown.daily_totals())) == rows(views.region_performance(whole))
 
 
+def test_active_campaigns_of_a_period(grown, whole):
+    first, last = dt.date(2025, 12, 10), dt.date(2026, 2, 3)
+    exact = whole.ads().where(F.col("date_id").between(first, last)).groupBy("brand").agg(F.count_distinct("campaign_name"))
+    exact, found = (dict(map(tuple, x.collect())) for x in (exact, grown.active_campaigns(first, last)))
+    assert found.keys() == exact.keys() and all(abs(found[k] - exact[k]) <= 1 + 0.05 * exact[k] for k in exact)
+
+
 def test_stop_before_the_ledger_and_restart(exports, spark, tmp_path, monkeypatch):
     stored = LandedWarehouse(spark, str(tmp_path))
     run_until(stored, exports, (1, 5))

@@ -2,7 +2,7 @@
 
 import shutil
 
-from adlytics.plans import common, report_jobs, warehouse_jobs
+from adlytics.plans import common, insight_jobs, report_jobs, warehouse_jobs
 from builders import MICRO_ADS, MICRO_SALES, ad_rows, shop_rows
 
 
@@ -23,3 +23,12 @@ def test_the_same_files_elsewhere_are_another_load(spark, tmp_path):
     shop_rows(spark, MICRO_SALES).write.parquet(str(tmp_path / "a" / "shop_export.parquet"))
     shutil.copytree(tmp_path / "a", tmp_path / "b")
     assert common.files_version(spark, [str(tmp_path / "a")]) != common.files_version(spark, [str(tmp_path / "b")])
+
+
+def test_sql_parameters_may_hold_quotes(spark, tmp_path):
+    rows = [("o'neil", "01-01-2026", "tof", "ACTIVE", "india", "5", "1", "1", "1", "1")]  # made up for the test
+    ad_rows(spark, rows).write.parquet(str(tmp_path / "ad_export.parquet"))
+    shop_rows(spark, []).write.parquet(str(tmp_path / "shop_export.parquet"))
+    sql = "SELECT spend_inr FROM flexible_performance WHERE brand = :brand AND spend_inr > :least"
+    found = [insight_jobs.ad_hoc_sql(spark, str(tmp_path), sql, parameters={"brand": brand, "least": 1}).count() for brand in ("O'Neil", "' OR 1 = 1 --")]
+    assert found == [1, 0]
