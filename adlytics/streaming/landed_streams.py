@@ -26,12 +26,10 @@ def fold_landed(spark: SparkSession, landing: str, work: str, dataset: str, file
     """
     stored = LandedWarehouse(spark, f"{work}/warehouse")
     schema = {"ads": AD_EXPORT_SCHEMA, "sales": SHOP_EXPORT_SCHEMA}[dataset]
-    ads, sales = (spark.createDataFrame([], x) for x in (AD_EXPORT_SCHEMA, SHOP_EXPORT_SCHEMA))
 
     def fold(rows: DataFrame, number: int) -> None:
         done = stored.ledger().where(F.col("export_file") == f"micro-batch {number}").first()
-        both = (rows, sales) if dataset == "ads" else (ads, rows)
-        batch = done.batch if done else stored.fold(*both, [(dataset, f"micro-batch {number}", None)])
+        batch = done.batch if done else stored.fold({dataset: rows}, [(dataset, f"micro-batch {number}", None)])
         if after:
             after(stored, batch)
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,23 +184,31 @@ class LandedWarehouse:
             files[dataset] = [(dataset, r.export_file, r.loaded_at) for r in names.collect()]  # a name per new file
         if not any(files.values()):
             return None
-        new = [rows.where(F.col("export_file").isin([x[1] for x in files[dataset]])) for dataset, rows in (("ads", ads), ("sales", sales))]
-        return self.fold(*new, files["ads"] + files["sales"])
-
-    def fold(self, ads: DataFrame, sales: DataFrame, files: list[tuple]) -> int:
-        """Store what is new in export rows as one batch, and enter where they came
-        from (``dataset``, ``export_file``, ``loaded_at``) in the ledger."""
+        new = {
+            dataset: rows.where(F.col("export_file").isin([x[1] for x in files[dataset]]))
+            for dataset, rows in (("ads", ads), ("sales", sales)) if files[dataset]
+        }
+        return self.fold(new, files["ads"] + files["sales"])
+
+    def fold(self, exports: dict[str, DataFrame], files: list[tuple]) -> int:
+        """Store what is new in the rows of ``exports`` ('ads', 'sales' or both) as one
+        batch, and enter where they came from (``dataset``, ``export_file``,
+        ``loaded_at``) in the ledger."""
         scratch, self._before = Scratch(self.spark, "landed-warehouse"), self._committed()
         batch = max([time.time_ns(), *[x + 1 for x in self._before]])  # batches ascend even if a clock goes back
         try:
-            new_ads, new_sales = scratch.keep(self._new_ads(ads)), scratch.keep(self._new_sales(sales))
-            campaigns = self._with_new_members(new_ads, "campaigns", "campaign_id", CAMPAIGN, batch)
-            channels = self._with_new_members(new_sales, "channels", "channel_id", CHANNEL, batch)
-            self._write_facts("ad_facts", "perf_id", new_ads.join(campaigns, list(CAMPAIGN)), batch)
-            self._write_facts("sales_facts", "sale_id", new_sales.join(channels, list(CHANNEL)), batch)
-            self._write("moments", _moments(new_ads), batch)
-            self._write("daily_totals", self._changed_days(new_ads, new_sales), batch)
-            days = new_ads.select(F.col("date").alias("date_id")).union(new_sales.select("date")).distinct()
+            new = {}
+            if "ads" in exports:
+                new["ads"] = ads = scratch.keep(self._new_ads(exports["ads"]))
+                campaigns = self._with_new_members(ads, "campaigns", "campaign_id", CAMPAIGN, batch)
+                self._write_facts("ad_facts", "perf_id", ads.join(campaigns, list(CAMPAIGN)), batch)
+                self._write("moments", _moments(ads), batch)
+            if "sales" in exports:
+                new["sales"] = sales = scratch.keep(self._new_sales(exports["sales"]))
+                channels = self._with_new_members(sales, "channels", "channel_id", CHANNEL, batch)
+                self._write_facts("sales_facts", "sale_id", sales.join(channels, list(CHANNEL)), batch)
+            self._write("daily_totals", self._changed_days(new), batch)
+            days = reduce(DataFrame.union, [x.select(F.col("date").alias("date_id")) for x in new.values()]).distinct()
             days = days.join(self.stored("dates").select("date_id"), "date_id", "left_anti")
             self._write("dates", days.withColumns(calendar_columns(F.col("date_id"))), batch)
             self._commit(files, batch)
@@ -258,13 +267,15 @@ class LandedWarehouse:
         added = self.spark.read.schema(TABLES[table]).parquet(f"{self.root}/{table}/batch={batch}")
         return known.union(added.select(member_id, *attributes))
 
-    def _changed_days(self, ads: DataFrame, sales: DataFrame) -> DataFrame:
+    def _changed_days(self, new: dict[str, DataFrame]) -> DataFrame:
         """The totals of all days that have new rows."""
-        missing = {x: F.lit(0.0) for x in SALES_SUMS} | {"sales_rows": F.lit(0).cast("bigint")}
-        new_ads = ads.groupBy(*DAY).agg(F.count("*").alias("ad_rows"), *[F.sum(x).alias(x) for x in AD_SUMS], F.max("loaded_at").alias("last_changed_at"), F.hll_sketch_agg("campaign_name").alias("campaigns")).withColumns(missing)
-        missing = {x: F.lit(0.0) for x in AD_SUMS} | {"ad_rows": F.lit(0).cast("bigint"), "campaigns": F.lit(None).cast("binary")}
-        new_sales = sales.groupBy(*DAY).agg(F.count("*").alias("sales_rows"), *[F.sum(x).alias(x) for x in SALES_SUMS], F.max("loaded_at").alias("last_changed_at")).withColumns(missing)
-        added = new_ads.unionByName(new_sales)
+        added = []
+        for dataset, count, sums, other in (("ads", "ad_rows", AD_SUMS, ("sales_rows", *SALES_SUMS)), ("sales", "sales_rows", SALES_SUMS, ("ad_rows", *AD_SUMS))):
+            if dataset in new:
+                names = F.hll_sketch_agg("campaign_name") if dataset == "ads" else F.first(F.lit(None).cast("binary"))
+                rows = new[dataset].groupBy(*DAY).agg(F.count("*").alias(count), *[F.sum(x).alias(x) for x in sums], F.max("loaded_at").alias("last_changed_at"), names.alias("campaigns"))
+                added.append(rows.withColumns({x: F.lit(0).cast("bigint" if x.endswith("_rows") else "double") for x in other}))
+        added = reduce(DataFrame.unionByName, added)
         before = self._days().join(added.select("date").distinct(), "date", "left_semi")
         sums = [F.sum(x).alias(x) for x in ("ad_rows", *AD_SUMS, "sales_rows", *SALES_SUMS)]
         return before.unionByName(added).groupBy(*DAY).agg(*sums, F.max("last_changed_at").alias("last_changed_at"), F.hll_union_agg("campaigns").alias("campaigns"))
