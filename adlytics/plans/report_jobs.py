@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators import measures, reports, restatement
 from adlytics.operators.dashboard import dashboard_breakdowns
-from adlytics.plans.common import default_output_root, load_stored, request_table, warehouse
+from adlytics.plans.common import default_output_root, load_star_schema, request_table, warehouse
 from adlytics.sources.exports import ad_export, shop_export
 
 
@@ -30,7 +30,7 @@ def spend_measures_by_slicer(spark: SparkSession, source_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load the warehouse once, then fill every breakdown of the dashboard pages
     from the stored tables under each saved filter setting."""
-    stored, _ = load_stored(spark, source_dir, root or default_output_root(spark, "warehouse"))
+    stored, _ = load_star_schema(spark, source_dir, root or default_output_root(spark, "warehouse"))
     return dashboard_breakdowns(stored, request_table(spark, source_dir, "slicer_states"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators import checks, views
 from adlytics.plans.cleaning_jobs import quality_report
-from adlytics.plans.common import default_output_root, load_stored, warehouse
+from adlytics.plans.common import ADS, SALES, default_output_root, load_star_schema, warehouse
 from adlytics.sources.exports import require_tables
 
 
@@ -17,24 +17,24 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Numbered distinct campaign attribute combinations."""
-    return warehouse(spark, source_dir).dim_campaign
+    return warehouse(spark, source_dir, ADS).dim_campaign
 
 
 def dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Numbered distinct (brand, sales channel) pairs."""
-    return warehouse(spark, source_dir).dim_channel
+    return warehouse(spark, source_dir, SALES).dim_channel
 
 
 def fact_campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad fact: one row per cleaned ad row, keyed to date and campaign, stored
     by report month."""
-    return warehouse(spark, source_dir).fact_campaign_performance
+    return warehouse(spark, source_dir, ADS).fact_campaign_performance
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: one row per cleaned sales row, with net revenue, stored by
     report month."""
-    return warehouse(spark, source_dir).fact_sales
+    return warehouse(spark, source_dir, SALES).fact_sales
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str | None = None
     Fails early when an input table is missing."""
     require_tables(spark, source_dir, ["ad_export", "shop_export"])
     root = root or default_output_root(spark, "warehouse")
-    stored, version = load_stored(spark, source_dir, root)
+    stored, version = load_star_schema(spark, source_dir, root)
     base = f"{root}/versions/{version}/checks"
     checks.null_check(stored).write.mode("overwrite").parquet(f"{base}/null_check")
     checks.constraint_check(stored).write.mode("overwrite").parquet(f"{base}/constraint_check")
@@ -75,7 +75,7 @@ def reconcile_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_brand_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store totals per report day and brand."""
-    return views.sales_by_brand_day(warehouse(spark, source_dir))
+    return views.sales_by_brand_day(warehouse(spark, source_dir, SALES))
 
 
 def monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,17 +85,17 @@ def monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime totals per campaign dimension row."""
-    return views.campaign_performance(warehouse(spark, source_dir))
+    return views.campaign_performance(warehouse(spark, source_dir, ADS))
 
 
 def region_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly ad totals with ROAS and ROI by brand and region."""
-    return views.region_performance(warehouse(spark, source_dir))
+    return views.region_performance(warehouse(spark, source_dir, ADS))
 
 
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store sales by month, brand, channel and region."""
-    return views.channel_performance(warehouse(spark, source_dir))
+    return views.channel_performance(warehouse(spark, source_dir, SALES))
 
 
 def flexible_performance(spark: SparkSession, source_dir: str) -> DataFrame:
