@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators import measures, reports, restatement
 from adlytics.operators.dashboard import dashboard_breakdowns
-from adlytics.plans.common import default_output_root, load_star_schema, request_table, warehouse
+from adlytics.plans.common import ADS, SALES, default_output_root, load_star_schema, request_table, warehouse
 from adlytics.sources.exports import ad_export, shop_export
 
 
@@ -47,17 +47,17 @@ def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_spend_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per month with the previous calendar month and the change."""
-    return measures.monthly_spend_change(warehouse(spark, source_dir).ads())
+    return measures.monthly_spend_change(warehouse(spark, source_dir, ADS).ads())
 
 
 def region_spend_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each campaign region's share of all ad spend."""
-    return reports.region_spend_share(warehouse(spark, source_dir))
+    return reports.region_spend_share(warehouse(spark, source_dir, ADS))
 
 
 def brand_region_spend_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's share of its brand's ad spend."""
-    return reports.brand_region_spend_share(warehouse(spark, source_dir))
+    return reports.brand_region_spend_share(warehouse(spark, source_dir, ADS))
 
 
 def brand_month_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,32 +67,32 @@ def brand_month_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily ad spend and conversions."""
-    return reports.daily_trend(warehouse(spark, source_dir))
+    return reports.daily_trend(warehouse(spark, source_dir, ADS))
 
 
 def top_campaigns_by_spend(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The campaign names with the most spend, with conversions and ROAS."""
-    return reports.top_campaigns_by_spend(warehouse(spark, source_dir), n)
+    return reports.top_campaigns_by_spend(warehouse(spark, source_dir, ADS), n)
 
 
 def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend and conversion value by campaign status."""
-    return reports.status_breakdown(warehouse(spark, source_dir))
+    return reports.status_breakdown(warehouse(spark, source_dir, ADS))
 
 
 def brand_spend_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad spend by brand."""
-    return reports.brand_spend_mix(warehouse(spark, source_dir))
+    return reports.brand_spend_mix(warehouse(spark, source_dir, ADS))
 
 
 def region_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-region spend, share, conversions, CPC, CTR and ROAS."""
-    return reports.region_matrix(warehouse(spark, source_dir))
+    return reports.region_matrix(warehouse(spark, source_dir, ADS))
 
 
 def channel_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store gross and net revenue by sales channel."""
-    return reports.channel_revenue(warehouse(spark, source_dir))
+    return reports.channel_revenue(warehouse(spark, source_dir, SALES))
 
 
 def brand_drill_through(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,17 +102,17 @@ def brand_drill_through(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_campaigns_by_conversions(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The campaign names with the most conversions, with CTR and conversion rate."""
-    return reports.top_campaigns_by_conversions(warehouse(spark, source_dir), n)
+    return reports.top_campaigns_by_conversions(warehouse(spark, source_dir, ADS), n)
 
 
 def campaign_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend, conversions and ROI for every campaign name."""
-    return reports.campaign_efficiency(warehouse(spark, source_dir))
+    return reports.campaign_efficiency(warehouse(spark, source_dir, ADS))
 
 
 def audience_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row audience card: conversion rate, CPM and CTR."""
-    return reports.audience_kpis(warehouse(spark, source_dir))
+    return reports.audience_kpis(warehouse(spark, source_dir, ADS))
 
 
 def selected_measures(
