@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from adlytics.operators.cleaning import clean_ads
-from adlytics.plans import report_jobs, warehouse_jobs
+from adlytics.plans import insight_jobs, report_jobs, warehouse_jobs
 from builders import MICRO_ADS, MICRO_SALES, ad_rows, shop_rows
 
 
@@ -26,6 +26,10 @@ def test_the_audience_card_needs_no_sales(spark, tmp_path):
     assert report_jobs.audience_kpis(spark, _ads_only(spark, tmp_path)).count() == 1
 
 
+def test_returns_need_no_ads(spark, tmp_path):
+    insight_jobs.returns_by_sale_month(spark, _sales_only(spark, tmp_path)).collect()
+
+
 def test_facts_have_the_cleaned_metrics_and_lie_by_month(spark, tmp_path):
     # made up for the test: endless amounts, whose ratios are judged before they become 0
     endless = [("brand a", "03-01-2026", f"c{i}", "ACTIVE", "india", *x) for i, x in enumerate((("5", "1", "1", "1", "inf"), ("inf", "1", "1", "1", "9")))]
