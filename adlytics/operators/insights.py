@@ -17,7 +17,7 @@ from adlytics.functions.dates import month_start
 from adlytics.functions.ratios import ratio_or_null, round_half_up
 from adlytics.operators import checks, views
 from adlytics.operators.measures import monthly_spend_change
-from adlytics.operators.warehouse import Warehouse, in_period
+from adlytics.operators.warehouse import TABLES, Warehouse, in_period
 
 # SQL names under which the warehouse is queryable: the five tables, the
 # views under their own names, and the names the published dashboard schema
@@ -35,17 +35,16 @@ VIEW_ALIASES = {
 AD_HOC_LIMIT = 50
 
 
-def register_views(wh: Warehouse) -> list[str]:
-    """Register the tables and views as temporary views; returns the names."""
-    frames = dict(wh.tables())
-    frames.update({name: build(wh) for name, build in checks.VIEW_BUILDERS.items()})
-    frames["sales_by_brand_day"] = views.sales_by_brand_day(wh)
-    frames["spend_vs_sales"] = views.spend_vs_sales(wh)
-    for alias, name in VIEW_ALIASES.items():
-        frames[alias] = frames[name]
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return sorted(frames)
+def register_views(wh: Warehouse, text: str = "") -> list[str]:
+    """Register the tables and views as temporary views; returns the names. If
+    ``text`` has any of the names in it, only those are built and registered."""
+    builders = {name: lambda wh, name=name: wh.table(name) for name in TABLES}
+    builders |= {**checks.VIEW_BUILDERS, "sales_by_brand_day": views.sales_by_brand_day, "spend_vs_sales": views.spend_vs_sales}
+    builders |= {alias: builders[name] for alias, name in VIEW_ALIASES.items()}
+    names = [name for name in builders if name.lower() in text.lower()] or list(builders)
+    for name in names:
+        builders[name](wh).createOrReplaceTempView(name)
+    return sorted(names)
 
 
 def run_sql(spark: SparkSession, sql: str, limit: int | None = AD_HOC_LIMIT, parameters: dict | None = None) -> DataFrame:

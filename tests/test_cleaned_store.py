@@ -1,8 +1,11 @@
 """Cleaned exports are stored one by one, and facts only for jobs that need them."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from adlytics.operators.cleaning import clean_ads
+from adlytics.operators.cleaning import clean_ads, clean_sales
+from adlytics.operators.insights import register_views
+from adlytics.operators.warehouse import build_warehouse
 from adlytics.plans import insight_jobs, report_jobs, warehouse_jobs
 from builders import MICRO_ADS, MICRO_SALES, ad_rows, shop_rows
 
@@ -41,3 +44,20 @@ def test_facts_have_the_cleaned_metrics_and_lie_by_month(spark, tmp_path):
     rows = lambda df: sorted(map(str, df.select(*cleaned.columns).collect()))
     assert rows(keyed) == rows(cleaned)
     assert facts.select(F.count_distinct("perf_id")).first()[0] == cleaned.count()
+
+
+def test_the_region_matrix_needs_no_sales(spark, tmp_path):
+    assert report_jobs.region_matrix(spark, _ads_only(spark, tmp_path)).count() > 0
+
+
+def test_sql_builds_only_the_tables_it_names(spark):
+    class Asked(Exception):
+        pass
+
+    def asked():
+        raise Asked
+
+    wh = build_warehouse(clean_ads(ad_rows(spark, MICRO_ADS)), clean_sales(shop_rows(spark, MICRO_SALES)), key_ads=lambda *_: asked())
+    assert register_views(wh, "SELECT * FROM KPI_Summary") == ["kpi_summary"]
+    with pytest.raises(Asked):
+        register_views(wh, "SHOW VIEWS")
