@@ -46,13 +46,12 @@ def write_table(df, path: str) -> None:
 def write_fact(df, path: str) -> None:
     """Store a fact split by report month, date-sorted within each file.
 
-    Rows are rebalanced on the month: adaptive execution gathers each month
-    into few files but splits a month (or day) holding a large share of the
-    rows across several writer tasks, so a hot day cannot stall the write.
+    Each task that keyed facts writes its own into the folders of their months.
+    So facts are not shuffled once more, and a month (or day) holding a large
+    share of the rows is written by many tasks and cannot stall the write.
     """
     (
         df.withColumn(MONTH_PARTITION, F.trunc("date_id", "month"))
-        .hint("rebalance", MONTH_PARTITION)
         .sortWithinPartitions(MONTH_PARTITION, "date_id")
         .write.mode("overwrite")
         .partitionBy(MONTH_PARTITION)

@@ -7,6 +7,7 @@ from adlytics.operators.cleaning import clean_ads, clean_sales
 from adlytics.operators.insights import register_views
 from adlytics.operators.warehouse import build_warehouse
 from adlytics.plans import insight_jobs, report_jobs, warehouse_jobs
+from adlytics.sources.warehouse_store import write_fact
 from builders import MICRO_ADS, MICRO_SALES, ad_rows, shop_rows
 
 
@@ -61,3 +62,10 @@ def test_sql_builds_only_the_tables_it_names(spark):
     assert register_views(wh, "SELECT * FROM KPI_Summary") == ["kpi_summary"]
     with pytest.raises(Asked):
         register_views(wh, "SHOW VIEWS")
+
+
+def test_facts_are_written_without_another_shuffle(spark, tmp_path):
+    days = spark.range(9).selectExpr("date_add(date'2026-01-28', int(id)) AS date_id")
+    write_fact(days, str(tmp_path / "fact"))
+    stored = spark.read.parquet(str(tmp_path / "fact"))
+    assert stored.count() == 9 and len(stored.inputFiles()) >= days.rdd.getNumPartitions()
