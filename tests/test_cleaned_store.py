@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from adlytics.operators import quality
 from adlytics.operators.cleaning import clean_ads, clean_sales
 from adlytics.operators.insights import register_views
 from adlytics.operators.warehouse import build_warehouse
-from adlytics.plans import insight_jobs, report_jobs, warehouse_jobs
+from adlytics.plans import cleaning_jobs, common, insight_jobs, report_jobs, warehouse_jobs
 from adlytics.sources.warehouse_store import write_fact
 from builders import MICRO_ADS, MICRO_SALES, ad_rows, shop_rows
 
@@ -69,3 +70,19 @@ def test_facts_are_written_without_another_shuffle(spark, tmp_path):
     write_fact(days, str(tmp_path / "fact"))
     stored = spark.read.parquet(str(tmp_path / "fact"))
     assert stored.count() == 9 and len(stored.inputFiles()) >= days.rdd.getNumPartitions()
+
+
+def test_row_counts_clean_each_export_once(spark, tmp_path, monkeypatch):
+    cleaned = []
+    for name in ("clean_ad_stages", "clean_shop_stages"):
+        clean = getattr(common, name)
+        monkeypatch.setattr(common, name, lambda *args, clean=clean: cleaned.append(clean) or clean(*args))
+    rows = {r.dataset: r for r in warehouse_jobs.reconcile_row_counts(spark, _ads_only(spark, tmp_path) and _sales_only(spark, tmp_path)).collect()}
+    assert len(cleaned) == 2 and all(r.balanced for r in rows.values())
+    assert [(r.raw_rows, r.duplicate_rows, r.invalid_date_rows, r.clean_rows) for r in (rows["ads"], rows["sales"])] == [(10, 1, 2, 7), (6, 1, 1, 4)]
+
+
+def test_the_audit_of_stored_rows_equals_that_of_all_stages(spark, odd_dir):
+    stages = common.pipeline(spark, odd_dir)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(cleaning_jobs.quality_report(spark, odd_dir)) == rows(quality.quality_report(stages.ads, stages.sales))
