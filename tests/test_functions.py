@@ -9,6 +9,7 @@ from adlytics.functions.dates import day_of_week, monday_week, month_name, parse
 from adlytics.functions.numbers import decimal_identity, integer_text, parse_number
 from adlytics.functions.ratios import ratio_or_null, ratio_or_zero, round_half_up
 from adlytics.functions.text import clean_label, missing_to_null, strip_space, title_case
+from adlytics.operators.cleaning import clean_order_id
 
 
 def one_col(spark, values, dtype="string"):
@@ -95,3 +96,14 @@ def test_ratios_and_rounding(spark):
     assert rows[1][0] == pytest.approx(1 / 3)
     assert rows[2][2] == 1.01
     assert rows[3][2] == -2.5
+
+
+def test_order_number_is_parsed_once(spark):
+    parses = lambda column: str(column).lower().count("translate")
+    assert parses(clean_order_id("v")) == parses(integer_text("v")) > 0
+    values = ["5001", "5001.0", " 5001 ", "5001\n", "0", "-0", "007", "5.", "abc", "  ", None]
+    assert apply(spark, values, clean_order_id) == ["5001", "5001", "5001", "5001", "0", "0", "7", "5", "abc", "Unknown", "Unknown"]
+
+
+def test_title_case_changes_letters_only(spark):
+    assert apply(spark, ["a\0b c", "online STORE"], title_case) == ["A\0B C", "Online Store"]
