@@ -1,6 +1,7 @@
 """Edge cases of dedup, budget split, z-scores, checks and slicers."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from adlytics.operators.allocation import split_budget
 from adlytics.operators.cleaning import clean_ad_stages, zscore_flags
 from adlytics.operators.warehouse import build_warehouse
 from adlytics.operators.cleaning import clean_shop_stages
+from adlytics.operators.cleaning import ad_dedup_projection, first_arrivals
 from builders import MICRO_ADS, MICRO_SALES, ad_rows, shop_rows
 
 
@@ -96,3 +98,11 @@ def test_slicers_filter_ads_and_sales_separately(spark):
     assert (got[2].total_spend, got[2].total_shopify_revenue) == (300.0, 1700.0)
     assert (got[3].total_spend, got[3].total_shopify_revenue, got[3].roas) == (0.0, 0.0, 0.0)
     assert got[4].total_spend == 2800.0
+
+
+def test_arrivals_are_compared_by_hashes(spark):
+    twice = ad_rows(spark, MICRO_ADS).union(ad_rows(spark, MICRO_ADS[:3], "ads_2.csv"))
+    arrivals = first_arrivals(ad_dedup_projection(twice, carry=("loaded_at",)), "amount_spent_inr")
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)", arrivals._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("campaign_name" in x for x in keys)
+    assert arrivals.count() == 7
