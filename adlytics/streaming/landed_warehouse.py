@@ -15,7 +15,7 @@ the hashes of the report months it falls in, not with whole rows.
 
 Outlier flags are judged against all ad rows, so every new row moves the limits.
 They are computed when facts are read, from moments that were summed up per batch:
-no fact is rewritten for them.
+no fact is rewritten for them. Ratios are computed on reading, too.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.dates import calendar_columns, parse_day_first
 from adlytics.operators.cleaning import (
-    CLEAN_AD_COLUMNS, CLEAN_SHOP_COLUMNS, OUTLIER_Z, ad_dedup_projection, ads_unflagged_from_dated, shop_dedup_projection, shop_repairs,
+    CLEAN_AD_COLUMNS, CLEAN_SHOP_COLUMNS, OUTLIER_Z, ad_dedup_projection, ad_metric_repairs, add_row_metrics, row_hashes, shop_dedup_projection, shop_repairs,
 )
 from adlytics.operators.numbering import number_rows
 from adlytics.operators.warehouse import AD_DETAIL_COLUMNS, DIM_DATE_COLUMNS, FACT_CAMPAIGN_COLUMNS, FACT_SALES_COLUMNS, SALES_DETAIL_COLUMNS, Warehouse
@@ -40,7 +40,6 @@ CHANNEL = ("brand", "sales_channel")
 DAY = ("date", "brand", "region")
 AD_SUMS = ("spend_inr", "impressions", "clicks", "purchases", "conversion_value_inr")
 SALES_SUMS = ("total_sales_inr", "returns_inr", "total_orders")
-RATIOS = ("ctr_pct", "cpc_inr", "cpm_inr", "roas", "roi_pct")
 MEASURES = ("spend_inr", "cpc_inr")
 
 
@@ -50,7 +49,7 @@ def _doubles(*names: str) -> str:
 
 #: Stored tables. All are split by ``batch``, the facts also by ``report_month``.
 TABLES = {
-    "ad_facts": f"key_1 bigint, key_2 bigint, perf_id bigint, date_id date, campaign_id bigint, {_doubles(*AD_SUMS, *RATIOS)}, metric_recalc_flag int",
+    "ad_facts": f"key_1 bigint, key_2 bigint, perf_id bigint, date_id date, campaign_id bigint, {_doubles(*AD_SUMS)}, metric_recalc_flag int",
     "sales_facts": f"key_1 bigint, key_2 bigint, sale_id bigint, date_id date, channel_id bigint, order_id string, brand string, region string, {_doubles(*SALES_SUMS)}, net_revenue_inr double",
     "campaigns": "campaign_id bigint, brand string, campaign_name string, region string, status string, first_loaded_at timestamp",
     "channels": "channel_id bigint, brand string, sales_channel string, first_loaded_at timestamp",
@@ -82,6 +81,10 @@ class LandedWarehouse:
         parts = ", batch bigint" + (", report_month date" if table in FACTS else "")
         return self._read(table, TABLES[table] + parts).where(F.col("batch").isin(batches))
 
+    def _ads(self) -> DataFrame:
+        """The stored ad facts with their ratios."""
+        return add_row_metrics(self.stored("ad_facts"))
+
     def _committed(self) -> list[int]:
         return [r.batch for r in self.ledger().select("batch").distinct().collect()]  # one number per run
 
@@ -110,7 +113,7 @@ class LandedWarehouse:
     def members(self) -> DataFrame:
         """All campaigns and channels with their ids, when each was first seen, its
         number of facts and their summed spend or sales."""
-        ads = self.stored("ad_facts").groupBy("campaign_id").agg(F.count("*").alias("fact_rows"), F.sum("spend_inr").alias("amount_inr"))
+        ads = self._ads().groupBy("campaign_id").agg(F.count("*").alias("fact_rows"), F.sum("spend_inr").alias("amount_inr"))
         sales = self.stored("sales_facts").groupBy("channel_id").agg(F.count("*").alias("fact_rows"), F.sum("total_sales_inr").alias("amount_inr"))
         none = F.lit(None).cast("string")
         campaigns = self.stored("campaigns").join(ads, "campaign_id").select(
@@ -125,7 +128,7 @@ class LandedWarehouse:
 
     def warehouse(self) -> Warehouse:
         """The five tables, for all views, measures and reports."""
-        ads = self.stored("ad_facts").withColumns(self._flags())
+        ads = self._ads().withColumns(self._flags())
         sales, campaigns, channels = self.stored("sales_facts"), self.stored("campaigns"), self.stored("channels")
         channel = channels.select("channel_id", "sales_channel", F.col("brand").alias("channel_brand"))
         return Warehouse(
@@ -148,7 +151,7 @@ class LandedWarehouse:
 
     def alerts_of(self, batch: int) -> DataFrame:
         """The ad rows of a batch that were outliers among all rows up to then."""
-        rows = self.stored("ad_facts").where(F.col("batch") == batch).withColumns(self._flags(batch)).where("is_unusual_spend + is_unusual_cpc > 0")
+        rows = self._ads().where(F.col("batch") == batch).withColumns(self._flags(batch)).where("is_unusual_spend + is_unusual_cpc > 0")
         kind = F.when(F.col("is_unusual_spend") == 1, "spend").otherwise("cpc").alias("alert_type")
         return rows.join(self.stored("campaigns").drop("batch"), "campaign_id").select(*AD_DETAIL_COLUMNS, kind)
 
@@ -199,10 +202,11 @@ class LandedWarehouse:
         try:
             new = {}
             if "ads" in exports:
-                new["ads"] = ads = scratch.keep(self._new_ads(exports["ads"]))
+                ads = scratch.keep(self._new_ads(exports["ads"]))
+                new["ads"] = add_row_metrics(ads)
                 campaigns = self._with_new_members(ads, "campaigns", "campaign_id", CAMPAIGN, batch)
                 self._write_facts("ad_facts", "perf_id", ads.join(campaigns, list(CAMPAIGN)), batch)
-                self._write("moments", _moments(ads), batch)
+                self._write("moments", _moments(new["ads"]), batch)
             if "sales" in exports:
                 new["sales"] = sales = scratch.keep(self._new_sales(exports["sales"]))
                 channels = self._with_new_members(sales, "channels", "channel_id", CHANNEL, batch)
@@ -226,17 +230,17 @@ class LandedWarehouse:
         rows.select(*columns).write.parquet(f"{self.root}/{table}/batch={batch}")
 
     def _write_facts(self, table: str, row_id: str, rows: DataFrame, batch: int) -> None:
-        """Facts go to a folder per report month, sorted by date. Row ids go on
-        after the highest one stored."""
+        """Facts go to a folder per report month, sorted by date, by the tasks that keyed
+        them. Row ids go on after the highest one stored."""
         last = self.stored(table).agg(F.max(row_id)).first()[0]
         columns = [x.split()[0] for x in TABLES[table].split(", ")]
         numbered = rows.withColumnRenamed("date", "date_id").withColumn(row_id, F.monotonically_increasing_id() + (0 if last is None else last + 1))
-        by_month = numbered.select(*columns, F.trunc("date_id", "month").alias("report_month")).hint("rebalance", "report_month")
+        by_month = numbered.select(*columns, F.trunc("date_id", "month").alias("report_month"))
         by_month.sortWithinPartitions("report_month", "date_id").write.partitionBy("report_month").parquet(f"{self.root}/{table}/batch={batch}")
 
     def _new_ads(self, raw: DataFrame) -> DataFrame:
         rows = self._unseen(ad_dedup_projection(raw, carry=("loaded_at",)), "ad_facts")
-        return ads_unflagged_from_dated(rows, ("loaded_at", "key_1", "key_2"))
+        return ad_metric_repairs(rows, ("loaded_at", "key_1", "key_2"))
 
     def _new_sales(self, raw: DataFrame) -> DataFrame:
         rows = self._unseen(shop_dedup_projection(raw, carry=("loaded_at",)), "sales_facts")
@@ -247,9 +251,7 @@ class LandedWarehouse:
         time of their earliest copy."""
         compared = [x for x in keys.columns if x != "loaded_at"]
         rows = keys.groupBy(*compared).agg(F.min("loaded_at").alias("loaded_at")).withColumn("date", parse_day_first("report_date")).where("date is not null")
-        # hashes skip nulls, so which columns are null is hashed too
-        nulls = [F.col(x).isNull() for x in compared]
-        rows = rows.withColumns({f"key_{i}": F.xxhash64(F.lit(i), *nulls, *compared) for i in (1, 2)})
+        rows = rows.select("*", *row_hashes(compared))
         stored = self.stored(facts)
         if stored.isEmpty():
             return rows

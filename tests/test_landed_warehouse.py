@@ -110,3 +110,13 @@ def test_no_files_and_no_rows(spark, tmp_path):
     stored = LandedWarehouse(spark, str(tmp_path))
     assert stored.run(ad_rows(spark, []), shop_rows(spark, [])) is None
     assert stored.members().count() == stored.daily_totals().count() == stored.warehouse().ads().count() == 0
+
+
+def test_ratios_are_computed_on_reading(spark, tmp_path):
+    # made up for the test: endless amounts, whose ratios are judged before they become 0
+    ads = ad_rows(spark, [("brand a", "03-01-2026", f"c{i}", "ACTIVE", "india", *x) for i, x in enumerate((("5", "1", "1", "1", "inf"), ("inf", "1", "1", "1", "9")))])
+    stored = LandedWarehouse(spark, str(tmp_path))
+    stored.run(ads, shop_rows(spark, []))
+    assert "roas" not in stored.stored("ad_facts").columns
+    assert rows(stored.clean_ads()) == rows(clean_ad_stages(ads).clean)
+    assert [r.amount_inr for r in stored.members().orderBy("campaign_name").collect()] == [5.0, 0.0]
