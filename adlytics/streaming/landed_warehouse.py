@@ -32,7 +32,7 @@ from adlytics.operators.cleaning import (
     CLEAN_AD_COLUMNS, CLEAN_SHOP_COLUMNS, OUTLIER_Z, ad_dedup_projection, ad_metric_repairs, add_row_metrics, row_hashes, shop_dedup_projection, shop_repairs,
 )
 from adlytics.operators.numbering import number_rows
-from adlytics.operators.warehouse import AD_DETAIL_COLUMNS, DIM_DATE_COLUMNS, FACT_CAMPAIGN_COLUMNS, FACT_SALES_COLUMNS, SALES_DETAIL_COLUMNS, Warehouse
+from adlytics.operators.warehouse import AD_DETAIL_COLUMNS, DIM_DATE_COLUMNS, FACT_CAMPAIGN_COLUMNS, FACT_SALES_COLUMNS, SALES_DETAIL_COLUMNS, Warehouse, with_campaign_ids
 from adlytics.sources.storage import Scratch, path_exists
 
 CAMPAIGN = ("brand", "campaign_name", "region", "status")
@@ -205,7 +205,7 @@ class LandedWarehouse:
                 ads = scratch.keep(self._new_ads(exports["ads"]))
                 new["ads"] = add_row_metrics(ads)
                 campaigns = self._with_new_members(ads, "campaigns", "campaign_id", CAMPAIGN, batch)
-                self._write_facts("ad_facts", "perf_id", ads.join(campaigns, list(CAMPAIGN)), batch)
+                self._write_facts("ad_facts", "perf_id", with_campaign_ids(ads, campaigns), batch)
                 self._write("moments", _moments(new["ads"]), batch)
             if "sales" in exports:
                 new["sales"] = sales = scratch.keep(self._new_sales(exports["sales"]))

@@ -4,6 +4,7 @@ rows, filters pushed into the scan."""
 import pytest
 
 from adlytics.operators.cleaning import clean_ad_stages
+from adlytics.operators.warehouse import build_fact_campaign
 from adlytics.sources.exports import ad_export
 from jobs import job
 
@@ -44,3 +45,13 @@ def test_date_filter_reaches_scan_of_stored_fact(spark, small_dir, tmp_path):
     assert "PushedFilters: [IsNotNull(date_id), GreaterThanOrEqual(date_id" in plan
     fact_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "report_month" in line]
     assert fact_scans and all("PartitionFilters: [isnotnull(report_month" in line for line in fact_scans)
+
+
+def test_campaign_keys_are_joined_by_numbers(spark):
+    # made up for the test: the second campaign has the texts of the first in another order
+    campaigns = spark.createDataFrame([(1, "a", "b", "c", "d"), (2, "b", "a", "c", "d")], "campaign_id long, brand string, campaign_name string, status string, region string")
+    ads = campaigns.selectExpr("brand", "campaign_name", "status", "region", "date'2026-01-01' AS date", "campaign_id * 10.0D AS spend_inr")
+    facts = build_fact_campaign(ads, campaigns.hint("merge"), ["spend_inr"])
+    exchanges = [line for line in _plan(facts).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and all("(campaign_1#" in line for line in exchanges)
+    assert sorted((r.campaign_id, r.spend_inr) for r in facts.collect()) == [(1, 10.0), (2, 20.0)]
