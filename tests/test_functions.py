@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlytics.functions.dates import day_of_week, monday_week, month_name, parse_day_first, shift_back_one_month
 from adlytics.functions.numbers import decimal_identity, integer_text, parse_number
 from adlytics.functions.ratios import ratio_or_null, ratio_or_zero, round_half_up
-from adlytics.functions.text import clean_label, missing_to_null, strip_space, title_case
+from adlytics.functions.text import clean_label, missing_to_null, strip_space, title_case, title_case_of_many
 from adlytics.operators.cleaning import clean_order_id
 
 
@@ -25,6 +25,13 @@ def test_title_case_capitalises_after_any_non_letter(spark):
     assert got == ["Tof_Broad-In 2X O'Neil", "École", "Evergreen_Advantage-In 1X | Always On", "", "Δελτα Δέλτα"]
 
 
+def test_many_titles_equal_single_ones_and_simple_texts_are_done_in_batches(spark):
+    values = ["tof_broad-IN 2x o'neil", " éCOLE ✨gO", "ΔΕΛΤΑ δέλτα", "ОСЕНЬ-зима", "", None, "straße ßa", "ΟΔΟΣ ας", "ǆ ǅa", "אa bc", "ⓐb Ⓐ", "ıİ i"]
+    rows = one_col(spark, values)
+    assert [r[0] for r in rows.select(title_case_of_many("v")).collect()] == apply(spark, [v and v.strip() for v in values], title_case)
+    assert "ArrowEvalPython" in rows.select(title_case_of_many("v"))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strip_removes_tabs_and_no_break_spaces(spark):
     assert apply(spark, ["\tIndia ", " a b ", " x　"], strip_space) == ["India", "a b", "x"]
 
